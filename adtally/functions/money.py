@@ -63,7 +63,19 @@ def round_up_to(c: Column, multiple: int) -> Column:
     return (F.ceil(c.cast("decimal(38,0)") / m) * m).cast("long")
 
 
-def half_up_share(part: Column, total: Column, scale: int = 2) -> Column:
-    """part / total rounded half up to ``scale`` decimals, NULL for a 0 total."""
-    q = part.cast("decimal(38,0)") / F.when(total != 0, total.cast("decimal(38,0)"))
-    return F.round(q, scale).cast(f"decimal(10,{scale})")
+def floor_div(x: Column, y: Column) -> Column:
+    """Exact floor division of longs (y > 0): the remainder is removed first, so
+    the decimal division that follows has an integer result."""
+    r = F.pmod(x, y)
+    return ((x - r).cast("decimal(38,0)") / y.cast("decimal(38,0)")).cast("long")
+
+
+def half_up_share(part: Column, total: Column) -> Column:
+    """part / total rounded half up to 2 decimals, exactly, as decimal(10,2); NULL for a 0 total.
+
+    Integer arithmetic avoids rounding twice: hundredths = (200*part + total) div (2*total).
+    """
+    p = part.cast("long")
+    t = total.cast("long")
+    hundredths = F.when(t > 0, floor_div(p * 200 + t, t * 2))
+    return (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)")
