@@ -18,8 +18,12 @@ from ..functions.money import (CENTS_ACC, CENTS_SUM, DOLLAR_SUM, cents_sum, doll
                                dollars_to_cents, trunc_cents)
 from .ledger import account_balances, adjusted_budget, flight_entities
 
-_NULL_CENTS = F.lit(None).cast("decimal(20,10)")
-_NULL_DOLLARS = F.lit(None).cast("decimal(18,6)")
+def _null_cents():
+    return F.lit(None).cast("decimal(20,10)")
+
+
+def _null_dollars():
+    return F.lit(None).cast("decimal(18,6)")
 
 
 def _flight_lines(postings: DataFrame) -> DataFrame:
@@ -37,15 +41,15 @@ def running_balance_drift(postings: DataFrame, deltas: DataFrame, bucket: str =
     debit = F.col("side") == "debit"
     amt = F.col("amount")
     lines = _flight_lines(postings).select(
-        "flight_id", "created_at", F.lit(False).alias("_is_delta"), _NULL_DOLLARS.alias("revenue"),
+        "flight_id", "created_at", F.lit(False).alias("_is_delta"), _null_dollars().alias("revenue"),
         F.when(credit, amt).alias("c"), F.when(debit, amt).alias("t"),
         F.when(debit & ~F.col("is_settlement"), amt).alias("n"),
         F.when(credit & F.col("is_cap_credit"), amt).alias("x"),
         F.when(debit & F.col("is_cap_debit"), amt).alias("y"),
-        _NULL_DOLLARS.alias("r"))
+        _null_dollars().alias("r"))
     pos = deltas.where(F.col("revenue") > 0).select(
         "flight_id", "created_at", F.lit(True).alias("_is_delta"), "revenue",
-        *[_NULL_CENTS.alias(k) for k in ("c", "t", "n", "x", "y")], F.col("revenue").alias("r"))
+        *[_null_cents().alias(k) for k in ("c", "t", "n", "x", "y")], F.col("revenue").alias("r"))
     tl = running_totals(lines.unionByName(pos), ["flight_id"], "created_at",
                         ["c", "t", "n", "x", "y", "r"], inclusive=True, bucket=bucket)
     z = F.lit(0).cast(CENTS_ACC)
@@ -71,9 +75,9 @@ def running_balance_drift(postings: DataFrame, deltas: DataFrame, bucket: str =
 def settled_vs_accrued(postings: DataFrame, deltas: DataFrame, bucket: str = "hour") -> DataFrame:
     """At each settlement debit: settled so far (<= t) against positive revenue accrued strictly before t."""
     settle = _flight_lines(postings).where((F.col("side") == "debit") & F.col("is_settlement")).select(
-        "flight_id", "created_at", "line_id", F.col("amount").alias("s"), _NULL_DOLLARS.alias("r"))
+        "flight_id", "created_at", "line_id", F.col("amount").alias("s"), _null_dollars().alias("r"))
     pos = deltas.where(F.col("revenue") > 0).select(
-        "flight_id", "created_at", F.lit(None).cast("long").alias("line_id"), _NULL_CENTS.alias("s"),
+        "flight_id", "created_at", F.lit(None).cast("long").alias("line_id"), _null_cents().alias("s"),
         F.col("revenue").alias("r"))
     tl = running_totals(settle.unionByName(pos), ["flight_id"], "created_at", ["s"], inclusive=True, bucket=bucket)
     tl = running_totals(tl, ["flight_id"], "created_at", ["r"], inclusive=False, bucket=bucket)
