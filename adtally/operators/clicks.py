@@ -288,3 +288,29 @@ def drop_reasons(pixels: DataFrame, dates=None, bot_agents=DEFAULT_BOT_AGENTS) -
     return counts.select("date_key", F.inline(F.array(*[
         F.struct(F.lit(r).alias("reason"), F.col(r).alias("hits"))
         for r in ("not_click", "bad_status", "no_agent", "bot_agent")])))
+
+
+def daily_sessions_approx(clicks: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct non-NULL sessions per (day, flight) from mergeable HLL sketches.
+
+    The sketch keeps small counts exact and stays within about 1% (lg_k=14)
+    for large ones; sketches per day can be unioned for longer periods.
+    """
+    return (clicks.groupBy("date_key", "flight_id")
+                  .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("session_id"), lg_k)),
+                                  F.lit(0)).cast("double").alias("sessions")))
+
+
+def decode_losses(pixels: DataFrame, dates=None, bot_agents=DEFAULT_BOT_AGENTS) -> DataFrame:
+    """Per day, click hits lost as proxy retries and as undecodable payloads."""
+    hits = pixel_filter(pixels, dates, bot_agents)
+    dedup = pixel_dedup(hits)
+    decoded = dedup.select("date_key", payload_text(F.col("url")).alias("_p"))
+    per_day_hits = hits.groupBy("date_key").agg(F.count(F.lit(1)).alias("_h"))
+    per_day = decoded.groupBy("date_key").agg(
+        F.count(F.lit(1)).alias("_d"),
+        F.count(F.when(F.col("_p").isNull() | (F.col("_p") == ""), 1)).alias("undecodable"))
+    j = per_day_hits.join(per_day, "date_key", "left")
+    return j.select("date_key", F.inline(F.array(
+        F.struct(F.lit("proxy_retry").alias("reason"), (F.col("_h") - F.col("_d")).alias("hits")),
+        F.struct(F.lit("undecodable").alias("reason"), F.col("undecodable").alias("hits")))))

@@ -79,3 +79,7 @@ def custom_daily_report(spark: SparkSession, tables_dir: str, dates=None, cap: i
                         zone_date: str = C.DEFAULT_ZONE_DATE, source: str = C.DEFAULT_SOURCE) -> DataFrame:
     d = delivery(Tables(spark, tables_dir), dates, cap, zone_date)
     return C.custom_daily_report(C.revenue_kpis_daily(C.daily_delivery(d), source))
+
+
+def daily_sessions_approx(spark: SparkSession, tables_dir: str, dates=None) -> DataFrame:
+    return C.daily_sessions_approx(sessions(Tables(spark, tables_dir), dates))
