@@ -74,6 +74,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, d).flights``."""
 
@@ -87,7 +94,14 @@ class Tables:
         return read_table(self.spark, self.tables_dir, name)
 
     def stream(self, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-        """Read one table's folder as an unbounded stream of Parquet files."""
-        return (self.spark.readStream.schema(SCHEMAS[name])
-                .option("maxFilesPerTrigger", max_files_per_trigger)
-                .parquet(table_path(self.tables_dir, name)))
+        """Read one table as an unbounded stream of Parquet files.
+
+        A table stored as a folder is streamed as its files arrive; a table
+        stored as one file is streamed from its folder, filtered by file name.
+        """
+        path = table_path(self.tables_dir, name)
+        reader = (self.spark.readStream.schema(SCHEMAS[name])
+                  .option("maxFilesPerTrigger", max_files_per_trigger))
+        if _is_dir(self.spark, path):
+            return reader.parquet(path)
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
