@@ -266,3 +266,22 @@ def overage_vs_reported(flights: DataFrame, postings: DataFrame, deltas: DataFra
     rep = F.coalesce(F.col("reported_spend"), F.lit(0).cast("long"))
     return j.select("flight_id", "external_id", "month", "opening", "budget", "spend", "overage",
                     rep.alias("reported_spend"), (F.col("spend") - rep).alias("spend_difference"))
+
+
+def reported_campaign_revenue(revenue_daily: DataFrame) -> DataFrame:
+    """Revenue the ad server reports per campaign, in whole cents (truncated), keyed by external id."""
+    return (revenue_daily.groupBy(F.col("campaign_id").try_cast("long").alias("campaign_external_id"))
+                         .agg(F.sum(F.col("revenue").cast("decimal(30,12)")).alias("_d"))
+                         .where(F.col("campaign_external_id").isNotNull())
+                         .select("campaign_external_id",
+                                 (F.col("_d") * 100).cast("long").cast("decimal(38,10)").alias("reported_cents")))
+
+
+def reported_flight_spend(revenue_daily: DataFrame, month) -> DataFrame:
+    """Spend the ad server reports per flight for one month, in whole cents, keyed by external id."""
+    m = dt.date.fromisoformat(str(month)[:10])
+    r = revenue_daily.where(F.trunc(F.to_date("date_key"), "month") == F.lit(m))
+    return (r.groupBy(F.col("flight_id").try_cast("long").alias("external_id"))
+             .agg(F.sum(F.col("revenue").cast("decimal(30,12)")).alias("_d"))
+             .where(F.col("external_id").isNotNull())
+             .select("external_id", (F.col("_d") * 100).cast("long").alias("reported_spend")))

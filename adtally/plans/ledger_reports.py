@@ -123,3 +123,28 @@ def monthly_overage(spark: SparkSession, tables_dir: str, months=DEFAULT_MONTHS,
     t = Tables(spark, tables_dir)
     return R.monthly_overage(t.organizations, t.campaigns, t.flights, postings(t), t.revenue_deltas,
                              list(months), list(region_ids), exact_spend, opening_exclusive)
+
+
+DEFAULT_REPORT_AS_OF = dt.datetime(2024, 4, 30)
+DEFAULT_REPORT_MONTH = "2024-02-01"
+
+
+def _server_revenue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from . import click_reports
+    return click_reports.revenue_daily(spark, tables_dir)
+
+
+def corrected_campaign_balance(spark: SparkSession, tables_dir: str, as_of=DEFAULT_REPORT_AS_OF) -> DataFrame:
+    """Corrected budget less the revenue the ad server reports per campaign, beside ledger balances."""
+    t = Tables(spark, tables_dir)
+    p = postings(t)
+    reported = R.reported_campaign_revenue(_server_revenue_daily(spark, tables_dir))
+    return R.corrected_campaign_balance(t.flights, t.campaigns, p, t.ledger_accounts,
+                                        L.account_balances(p, t.ledger_accounts, t.flights), reported, as_of)
+
+
+def overage_vs_reported(spark: SparkSession, tables_dir: str, month=DEFAULT_REPORT_MONTH) -> DataFrame:
+    """One month's overage components for every flight beside the spend the ad server reports."""
+    t = Tables(spark, tables_dir)
+    reported = R.reported_flight_spend(_server_revenue_daily(spark, tables_dir), month)
+    return R.overage_vs_reported(t.flights, postings(t), t.revenue_deltas, reported, month)
