@@ -128,3 +128,10 @@ def click_backfill(spark: SparkSession, tables_dir: str, stage: str = "revenue_d
     requested = spark.createDataFrame([(d,) for d in days], "date_key string")
     return (requested.join(counts, "date_key", "left")
                      .select("date_key", F.coalesce(F.col("rows"), F.lit(0).cast("long")).alias("rows")))
+
+
+def click_drop_reasons(spark: SparkSession, tables_dir: str, dates=None,
+                       bot_agents=C.DEFAULT_BOT_AGENTS) -> DataFrame:
+    """Hits of the pixel log dropped per day and reason, as the ingest job reports them."""
+    t = Tables(spark, tables_dir)
+    return drop_report(t.pixel_hits, dates, bot_agents)
