@@ -94,9 +94,13 @@ def payload_text(url: Column) -> Column:
 
 
 def pixel_decode(deduped: DataFrame) -> DataFrame:
-    """Decoded payload per deduplicated click hit; undecodable or empty payloads are dropped."""
-    d = deduped.select("date_key", payload_text(F.col("url")).alias("payload"), "ip_address")
-    return d.where(F.col("payload").isNotNull() & (F.col("payload") != ""))
+    """Decoded payload per deduplicated click hit; undecodable or empty payloads are dropped.
+
+    The decode runs inside a generator so each URL is decoded once: a filter
+    on a plain projected column would be pushed below it and repeat the decode.
+    """
+    kept = F.filter(F.array(payload_text(F.col("url"))), lambda p: p.isNotNull() & (p != ""))
+    return deduped.select("date_key", F.explode(kept).alias("payload"), "ip_address")
 
 
 def _int_of(text: Column) -> Column:
@@ -145,29 +149,37 @@ def capped_clicks(clicks: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
 
     Per day and (session, flight, creative, zone, region) group of n rows,
     with m bursts of the same day, session, flight and creative (any zone;
-    plain equality, so a NULL key matches nothing): the first ``cap`` of the
+    a burst matches only with all keys non-NULL): the first ``cap`` of the
     group's rows repeated m times, plus the n rows themselves unless the
     group's own (non-NULL) zone is a burst.  A session with 7 clicks in zone 1
     and 2 in zone 2 gives 5 + 4 rows.
 
-    Only the top ``cap`` rows of each group are ever ranked, and the window
-    filter is a literal bound, so Spark trims each group to ``cap`` rows per
-    task before the shuffle; a huge burst never reaches one task whole.
+    One pass: the clicks are hash-partitioned once by (day, session, flight,
+    creative); every window below partitions by a superset of those keys, so
+    no further shuffle happens.  Each row then emits its copies (its own, if
+    kept, plus its share of the repeated top rows) in one explode, and only
+    ranks up to ``cap`` count.  Windows buffer to disk, so a huge session
+    spills instead of failing.
     """
-    bursts = click_bursts(clicks, cap)
-    kept = clicks.join(bursts.select(*BURST_KEY), BURST_KEY, "left_anti").select(*CAPPED_COLUMNS)
-    m = (bursts.groupBy("date_key", "session_id", "flight_id", "creative_id")
-               .agg(F.count(F.lit(1)).alias("_m")))
-    grp = ["date_key", "session_id", "flight_id", "creative_id", "zone_id", "region_id"]
-    cand = clicks.join(m, ["date_key", "session_id", "flight_id", "creative_id"], "inner")
-    w = Window.partitionBy(*grp).orderBy(*_capped_order())
-    top = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
+    k4 = ["date_key", "session_id", "flight_id", "creative_id"]
+    c = clicks.select(*k4, *[x for x in CAPPED_COLUMNS if x not in k4]).repartition(*k4)
+    w5 = Window.partitionBy(*k4, "zone_id")
+    w4 = Window.partitionBy(*k4)
+    w6 = Window.partitionBy(*k4, "zone_id", "region_id").orderBy(*_capped_order())
+    c = c.withColumn("_burst", F.count(F.lit(1)).over(w5) > cap)
+    keys_ok = F.col("session_id").isNotNull() & F.col("flight_id").isNotNull() & F.col("creative_id").isNotNull()
+    burst_zones = F.size(F.collect_set(F.when(F.col("_burst"), F.col("zone_id"))).over(w4))
+    null_zone_burst = F.max(F.when(F.col("_burst") & F.col("zone_id").isNull(), 1).otherwise(0)).over(w4)
+    c = c.withColumn("_m", F.when(keys_ok, burst_zones + null_zone_burst).otherwise(F.lit(0)))
+    c = c.withColumn("_rn", F.row_number().over(w6))
+    own_burst = keys_ok & F.col("zone_id").isNotNull() & F.col("_burst")
+    own = F.when(own_burst, F.lit(0)).otherwise(F.lit(1))
     # The i-th ranked row fills positions (i-1)*m+1 .. i*m of the repeated list.
-    copies = F.least(F.col("_m"), F.lit(cap) - (F.col("_rn") - 1) * F.col("_m"))
-    trimmed = (top.where(copies > 0)
-                  .select(*CAPPED_COLUMNS, F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias("_k"))
-                  .drop("_k"))
-    return kept.unionByName(trimmed)
+    share = F.greatest(F.lit(0), F.least(F.col("_m"), F.lit(cap) - (F.col("_rn") - 1) * F.col("_m")))
+    copies = (own + F.when(F.col("_m") > 0, share).otherwise(F.lit(0))).cast("int")
+    return (c.where(copies > 0)
+             .select(*CAPPED_COLUMNS, F.explode(F.sequence(F.lit(1), copies)).alias("_k"))
+             .drop("_k"))
 
 
 def capped_clicks_zone_exact(clicks: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
