@@ -21,6 +21,9 @@ def _s(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+POINT = _s(("x", T.DoubleType()), ("y", T.DoubleType()))
+RING = T.ArrayType(POINT)
+
 HTTP = _s(("url", T.StringType()), ("status_code", T.IntegerType()),
           ("useragent", T.StringType()), ("forwarded_for", T.StringType()))
 
@@ -58,6 +61,15 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("flight_id", T.LongType()), ("user_id", T.LongType()),
                              ("categories", T.StringType())),
     "category_tree": _s(("category_id", T.IntegerType()), ("name", T.StringType()), ("parent_id", T.IntegerType())),
+    # Geography.  A ring lists a polygon's vertices in order (x longitude,
+    # y latitude) and closes from its last vertex back to its first.
+    "regions": _s(("region_id", T.LongType()), ("name", T.StringType()), ("parent_id", T.LongType()),
+                  ("latitude", T.DoubleType()), ("longitude", T.DoubleType())),
+    "boundaries": _s(("country_code", T.StringType()), ("state", T.StringType()), ("ring", RING)),
+    "region_places": _s(("region_id", T.LongType()), ("place_id", T.LongType())),
+    "places": _s(("place_id", T.LongType()), ("name", T.StringType()), ("category", T.StringType()),
+                 ("country_code", T.StringType())),
+    "postal_shapes": _s(("postal_code", T.StringType()), ("ring", RING)),
 }
 
 # Tables of bounded, fixed size (dimension snapshots): safe to broadcast.
