@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.entry_kinds import kind_flags
@@ -64,15 +64,48 @@ def account_totals(postings: DataFrame, from_date=None, to_date=None) -> DataFra
     return p.groupBy("account_id").agg(cents_sum(signed_amount(F.col("side"), F.col("amount"))).alias("balance"))
 
 
-def account_balances(postings: DataFrame, accounts: DataFrame, flights: DataFrame,
-                     from_date=None, to_date=None) -> DataFrame:
+def _server_signed() -> Column:
+    """A flight line's effect on the server-side budget: cap lines and settlements do not count."""
+    credit = F.col("side") == "credit"
+    debit = F.col("side") == "debit"
+    return (F.when(credit & ~F.col("is_cap_credit"), F.col("amount"))
+             .when(debit & ~F.col("is_settlement") & ~F.col("is_cap_debit"), -F.col("amount")))
+
+
+def account_sums(postings: DataFrame) -> DataFrame:
+    """Per account, in one pass: the all-time balance and the server-basis budget sum.
+
+    Both are plain sums, so the sums of a journal plus a batch of new lines
+    are the journal's sums plus the batch's (``add_account_sums``); a job that
+    checks a correction batch never re-reads the journal for the after view.
+    """
+    return postings.groupBy("account_id").agg(
+        cents_sum(signed_amount(F.col("side"), F.col("amount"))).alias("balance"),
+        cents_sum(_server_signed()).alias("server_sum"))
+
+
+def add_account_sums(*sums: DataFrame) -> DataFrame:
+    """Per-account sums of several line sets added together."""
+    u = sums[0]
+    for other in sums[1:]:
+        u = u.unionByName(other)
+    return u.groupBy("account_id").agg(cents_sum(F.col("balance")).alias("balance"),
+                                       cents_sum(F.col("server_sum")).alias("server_sum"))
+
+
+def account_balances(postings: DataFrame | None, accounts: DataFrame, flights: DataFrame,
+                     from_date=None, to_date=None, totals: DataFrame | None = None) -> DataFrame:
     """Ledger and available cash / promo balance of every flight and organization.
 
     Balance: credits minus debits of the owner's account lines in range, 0 with
     no lines, NULL without an account of that fund.  Available: the balance
-    less the flight's unsettled spend, truncated toward zero.
+    less the flight's unsettled spend, truncated toward zero.  ``totals``
+    (account_id, balance) may be given instead of postings, all time.
     """
-    totals = account_totals(postings, from_date, to_date)
+    if totals is None:
+        totals = account_totals(postings, from_date, to_date)
+    else:
+        totals = totals.select("account_id", "balance")
     acc = accounts.where(F.col("owner_type").isin(*OWNER_TYPES) & F.col("fund").isin(*FUNDS)) \
                   .select("account_id", "owner_type", "owner_id", "fund")
     per_acc = acc.join(totals, "account_id", "left").withColumn("balance", F.coalesce("balance", F.lit(0)))
@@ -112,31 +145,34 @@ def active_flights(deltas: DataFrame, since) -> DataFrame:
              .where(F.col("revenue_dollars") > 0))
 
 
-def adjusted_budget(postings: DataFrame, accounts: DataFrame, flights: DataFrame,
-                    basis: str = "server", before=None) -> DataFrame:
+def adjusted_budget(postings: DataFrame | None, accounts: DataFrame, flights: DataFrame,
+                    basis: str = "server", before=None, sums: DataFrame | None = None) -> DataFrame:
     """Budget per flight and fund as the corrector (``corrected``) or ad server (``server``) sees it.
 
     corrected: credits that are not pre-transfer overage minus debits that are
     not settlements, both created strictly before ``before``.
     server: credits that are not cap credits minus debits that are neither
-    settlements nor cap debits, all time.
+    settlements nor cap debits, all time.  ``sums`` (``account_sums``) may be
+    given instead of postings for the server basis.
     """
-    p = postings.where((F.col("owner_type") == "flight") & F.col("fund").isin(*FUNDS))
     credit = F.col("side") == "credit"
     debit = F.col("side") == "debit"
     if basis == "corrected":
         if before is None:
             raise ValueError("basis 'corrected' needs a 'before' cut-off")
+        p = postings.where((F.col("owner_type") == "flight") & F.col("fund").isin(*FUNDS))
         p = p.where(F.col("created_at") < F.lit(before).cast("timestamp_ntz"))
-        keep_credit = credit & ~F.col("is_pretransfer_overage")
-        keep_debit = debit & ~F.col("is_settlement")
+        signed = (F.when(credit & ~F.col("is_pretransfer_overage"), F.col("amount"))
+                   .when(debit & ~F.col("is_settlement"), -F.col("amount")))
+        per_acc = p.groupBy("account_id").agg(cents_sum(signed).alias("_b"))
     elif basis == "server":
-        keep_credit = credit & ~F.col("is_cap_credit")
-        keep_debit = debit & ~F.col("is_settlement") & ~F.col("is_cap_debit")
+        if sums is not None:
+            per_acc = sums.select("account_id", F.col("server_sum").alias("_b"))
+        else:
+            p = postings.where((F.col("owner_type") == "flight") & F.col("fund").isin(*FUNDS))
+            per_acc = p.groupBy("account_id").agg(cents_sum(_server_signed()).alias("_b"))
     else:
         raise ValueError(f"unknown basis {basis!r}")
-    signed = F.when(keep_credit, F.col("amount")).when(keep_debit, -F.col("amount"))
-    per_acc = p.groupBy("account_id").agg(cents_sum(signed).alias("_b"))
     acc = accounts.where((F.col("owner_type") == "flight") & F.col("fund").isin(*FUNDS)) \
                   .select("account_id", F.col("owner_id").alias("flight_id"), "fund")
     acc_b = acc.join(per_acc, "account_id", "left").groupBy("flight_id", "fund").agg(cents_sum(F.col("_b")).alias("_b"))

@@ -54,15 +54,22 @@ class Ledger:
         lines = self.lines() if extra_lines is None else self.lines().unionByName(extra_lines)
         return L.ledger_postings(lines, self.t.ledger_accounts)
 
-    def balances(self, postings: DataFrame) -> DataFrame:
-        return L.account_balances(postings, self.t.ledger_accounts, self.t.flights)
-
-    def snapshot(self, postings: DataFrame) -> DataFrame:
-        return R.balance_snapshot(self.t.flights, self.t.campaigns, self.balances(postings),
+    def sums(self, extra_lines: DataFrame | None = None) -> DataFrame:
+        """Per-account balance and server-budget sums; new lines are summed alone and added."""
+        base = L.account_sums(self.postings())
+        if extra_lines is None:
+            return base
+        return L.add_account_sums(base, L.account_sums(L.ledger_postings(extra_lines, self.t.ledger_accounts)))
+
+    def balances(self, sums: DataFrame) -> DataFrame:
+        return L.account_balances(None, self.t.ledger_accounts, self.t.flights, totals=sums)
+
+    def snapshot(self, sums: DataFrame) -> DataFrame:
+        return R.balance_snapshot(self.t.flights, self.t.campaigns, self.balances(sums),
                                   L.flight_revenue(self.t.revenue_deltas, self.t.flights))
 
-    def server_budget(self, postings: DataFrame) -> DataFrame:
-        return L.adjusted_budget(postings, self.t.ledger_accounts, self.t.flights, "server")
+    def server_budget(self, sums: DataFrame) -> DataFrame:
+        return L.adjusted_budget(None, self.t.ledger_accounts, self.t.flights, "server", sums=sums)
 
     def append(self, keyed: DataFrame, batch_id: str) -> None:
         """Append a keyed batch once: unbalanced entries and keys already in the store are skipped."""
@@ -86,7 +93,7 @@ def _checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
 # --- shortfall grants -------------------------------------------------------
 
 def _grants(lg: Ledger) -> DataFrame:
-    return E.shortfall_grants(lg.snapshot(lg.postings()))
+    return E.shortfall_grants(lg.snapshot(lg.sums()))
 
 
 def shortfall_grants(spark: SparkSession, tables_dir: str, journal_store: str | None = None) -> DataFrame:
@@ -119,8 +126,8 @@ def shortfall_grant_run(spark: SparkSession, tables_dir: str, batch_id: str = "s
 # --- lifetime cap corrections ------------------------------------------------
 
 def _plan(lg: Ledger, excluded) -> DataFrame:
-    p = lg.postings()
-    return E.cap_correction_plan(lg.snapshot(p), lg.server_budget(p), excluded)
+    s = lg.sums()
+    return E.cap_correction_plan(lg.snapshot(s), lg.server_budget(s), excluded)
 
 
 def cap_correction_plan(spark: SparkSession, tables_dir: str, excluded=(), journal_store: str | None = None):
@@ -133,7 +140,7 @@ def cap_correction_entries(spark: SparkSession, tables_dir: str, excluded=(), jo
 
 
 def _audit(lg: Ledger, plan: DataFrame, entries: DataFrame) -> DataFrame:
-    after = lg.postings(E.as_journal_lines(entries.drop("flight_id", "step"), lg.posted_at))
+    after = lg.sums(E.as_journal_lines(entries.drop("flight_id", "step"), lg.posted_at))
     return E.cap_correction_audit(plan, lg.snapshot(after), lg.server_budget(after))
 
 

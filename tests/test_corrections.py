@@ -33,7 +33,8 @@ def test_every_generated_entry_balances(spark):
 def test_audit_budget_reaches_new_cap_and_balance_moves_by_rounding(spark):
     d = os.path.join(data_root(), "sf0.001")
     a = runs.cap_correction_audit(spark, d)
-    snap = runs.Ledger(spark, d).snapshot(runs.Ledger(spark, d).postings()).select("flight_id", "flight_balance")
+    lg = runs.Ledger(spark, d)
+    snap = lg.snapshot(lg.sums()).select("flight_id", "flight_balance")
     j = a.join(snap, "flight_id")
     assert j.where("final_balance <> flight_balance + rounding_cents").count() == 0
     # The budget law holds wherever the budget's fractional cents do not cross zero.
