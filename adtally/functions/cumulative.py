@@ -36,21 +36,30 @@ def _add_nullable(a: Column, b: Column) -> Column:
 
 def running_totals(df: DataFrame, keys: list[str], ts: str, values: list[str], *,
                    inclusive: bool = True, bucket: str = "hour",
-                   suffix: str | None = None) -> DataFrame:
+                   suffix: str | None = None, strict_values: list[str] = ()) -> DataFrame:
     """Add ``<value><suffix>`` = sum of ``value`` over rows of the same key with
     ``ts`` <= this row's (``inclusive``) or < it (strict).  NULL values add
     nothing; the total is NULL when no row in the frame has a value.
+
+    ``strict_values`` are summed strictly before the row (as ``<value>_lt``)
+    in the same pass, so one timeline can carry both kinds of total without
+    being read and shuffled twice.
     """
     suffix = suffix if suffix is not None else ("_le" if inclusive else "_lt")
+    strict_values = [v for v in strict_values if v not in values]
+    out_suffix = {v: suffix for v in values}
+    out_suffix.update({v: "_lt" for v in strict_values})
+    frame_end = {v: (0 if inclusive else -1) for v in values}
+    frame_end.update({v: -1 for v in strict_values})
+    values = list(values) + strict_values
     micros = F.unix_micros(F.col(ts).cast("timestamp"))
     tl = df.withColumn("_bucket", F.date_trunc(bucket, F.col(ts).cast("timestamp"))) \
            .withColumn("_micros", micros)
-    end = 0 if inclusive else -1
-    w_in = (Window.partitionBy(*keys, "_bucket").orderBy("_micros")
-            .rangeBetween(Window.unboundedPreceding, end))
+    w_in = {end: (Window.partitionBy(*keys, "_bucket").orderBy("_micros")
+                  .rangeBetween(Window.unboundedPreceding, end)) for end in (0, -1)}
     acc = {v: _acc_type(df.schema[v].dataType) for v in values}
     for v in values:
-        tl = tl.withColumn(f"_in_{v}", F.sum(v).over(w_in).cast(acc[v]))
+        tl = tl.withColumn(f"_in_{v}", F.sum(v).over(w_in[frame_end[v]]).cast(acc[v]))
 
     bucket_tot = tl.groupBy(*keys, "_bucket").agg(*[F.sum(v).cast(acc[v]).alias(f"_bt_{v}") for v in values])
     w_carry = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -58,7 +67,7 @@ def running_totals(df: DataFrame, keys: list[str], ts: str, values: list[str], *
                               *[F.sum(f"_bt_{v}").over(w_carry).cast(acc[v]).alias(f"_cr_{v}") for v in values])
     out = tl.join(carry, on=[*keys, "_bucket"], how="inner")
     for v in values:
-        out = out.withColumn(f"{v}{suffix}",
+        out = out.withColumn(f"{v}{out_suffix[v]}",
                              _add_nullable(F.col(f"_cr_{v}"), F.col(f"_in_{v}")).cast(acc[v]))
     drop = ["_bucket", "_micros"] + [f"_in_{v}" for v in values] + [f"_cr_{v}" for v in values]
     return out.drop(*drop)

@@ -79,8 +79,8 @@ def settled_vs_accrued(postings: DataFrame, deltas: DataFrame, bucket: str = "ho
     pos = deltas.where(F.col("revenue") > 0).select(
         "flight_id", "created_at", F.lit(None).cast("long").alias("line_id"), _null_cents().alias("s"),
         F.col("revenue").alias("r"))
-    tl = running_totals(settle.unionByName(pos), ["flight_id"], "created_at", ["s"], inclusive=True, bucket=bucket)
-    tl = running_totals(tl, ["flight_id"], "created_at", ["r"], inclusive=False, bucket=bucket)
+    tl = running_totals(settle.unionByName(pos), ["flight_id"], "created_at", ["s"], inclusive=True,
+                        strict_values=["r"], bucket=bucket)
     out = tl.where(F.col("line_id").isNotNull())
     accrued = dollars_to_cents(F.col("r_lt"))
     return out.select(
