@@ -103,7 +103,15 @@ def category_rank(counts: DataFrame, tree: DataFrame) -> DataFrame:
     t = tree.select(F.col("category_id").alias("_cid"), F.col("name").alias("category_name"), "parent_id")
     parents = tree.select(F.col("category_id").alias("_pid"), F.col("name").alias("_pname"))
     used = counts.where(F.col("category_id").isNotNull())
-    j = used.join(F.broadcast(t), used.category_id == t._cid, "right")
+    # Known categories in use join the (fixed-size) tree map-side; the unused
+    # ones come from an anti-join against the used ids, themselves cut to ids
+    # of the tree, so both broadcast sides stay bounded by the tree.
+    matched = used.join(F.broadcast(t), used.category_id == t._cid, "inner")
+    used_ids = (used.select(F.col("category_id").alias("_uid")).distinct()
+                .join(F.broadcast(t.select(F.col("_cid").alias("_uid"))), "_uid", "left_semi"))
+    unused = t.join(F.broadcast(used_ids), t._cid == used_ids._uid, "left_anti").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in used.schema.fields], *t.columns)
+    j = matched.unionByName(unused)
     j = j.join(F.broadcast(parents), j.parent_id == parents._pid, "left")
     parent_name = F.when(F.col("parent_id") == 0, F.col("category_name")).otherwise(F.col("_pname"))
     j = j.select("advertiser_id", "category_id", "category_name", "parent_id", parent_name.alias("parent_name"),
