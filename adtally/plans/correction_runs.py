@@ -23,7 +23,7 @@ from ..operators import ledger as L
 from ..operators import reconcile as R
 from ..session import ensure_checkpoint_dir
 from ..sources.sinks import path_exists, write_csv_report
-from ..sources.tables import Tables
+from ..sources.tables import SCHEMAS, Tables
 from .ledger_reports import DEFAULT_REGION_IDS
 
 STORE_SCHEMA = ("entry_key string, account_id bigint, side string, amount decimal(20,10), description string, "
@@ -76,7 +76,8 @@ class Ledger:
         if not self.store:
             raise ValueError("posting needs a journal_store path")
         posted = self.posted().select(*E.JOURNAL_STORE_COLUMNS)
-        result = E.post_entries(self.t.journal_lines.limit(0), posted, keyed)
+        no_base = self.spark.createDataFrame([], SCHEMAS["journal_lines"])
+        result = E.post_entries(no_base, posted, keyed)
         new = result.where("new_line").select(*E.JOURNAL_STORE_COLUMNS,
                                               F.lit(self.posted_at).cast("timestamp_ntz").alias("created_at"),
                                               F.lit(batch_id).alias("batch_id"))
