@@ -200,3 +200,9 @@ def test_dissolve_random_cells(spark):
     rng = random.Random(11)
     named = {f"n{i}": [(rng.randrange(7), rng.randrange(7)) for _ in range(rng.randrange(1, 30))] for i in range(6)}
     check_dissolve(spark, named)
+
+
+def test_locate_is_an_equi_join(spark, located_case):
+    _, located = located_case
+    plan = located._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan

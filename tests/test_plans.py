@@ -41,3 +41,29 @@ def test_scans_read_only_needed_columns(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<flight_id:bigint,created_at:timestamp_ntz,revenue:decimal(18,6)>" in plan
     assert "GreaterThanOrEqual(created_at" in plan
+
+
+def final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scans_of(plan: str, table: str) -> int:
+    return plan.count(f"/{table}.parquet]")
+
+
+def test_timeline_totals_read_their_inputs_once_per_pass(spark):
+    plan = final_plan(ledger_reports.settled_vs_accrued(spark, os.path.join(data_root(), "sf0.001")))
+    # One pass for the running sums, one map-side aggregate for the bucket totals.
+    assert scans_of(plan, "journal_lines") <= 2
+    assert scans_of(plan, "revenue_deltas") <= 2
+
+
+def test_correction_audit_sums_the_journal_once(spark):
+    plan = final_plan(correction_runs.cap_correction_audit(spark, os.path.join(data_root(), "sf0.001")))
+    assert scans_of(plan, "journal_lines") <= 3
+
+
+def test_category_rank_joins_the_tree_map_side(spark):
+    plan = final_plan(audience_reports.category_rank(spark, os.path.join(data_root(), "sf0.001")))
+    assert "SortMergeJoin" not in plan
