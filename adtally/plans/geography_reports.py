@@ -45,3 +45,9 @@ def dissolve_regions(spark: SparkSession, tables_dir: str, parent_id=None, count
         return dissolved
     dissolved.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def dissolved_area(spark: SparkSession, tables_dir: str, parent_id=None, country: str = "US") -> DataFrame:
+    """Area, perimeter and boundary edge count of each child region name's union of postal areas."""
+    areas = region_postal_areas(spark, tables_dir, parent_id, country)
+    return G.dissolved_area(areas.select("region_name", "ring"))
