@@ -206,3 +206,30 @@ def test_locate_is_an_equi_join(spark, located_case):
     _, located = located_case
     plan = located._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_folder_jobs_read_declared_tables(spark, scratch, located_case):
+    import os
+
+    from adtally.plans import geography_reports as GR
+    rows, _ = located_case
+    regions_df(spark, rows).write.parquet(os.path.join(scratch, "regions.parquet"))
+    spark.createDataFrame(BOUNDARIES, SCHEMAS["boundaries"]).write.parquet(os.path.join(scratch, "boundaries.parquet"))
+    spark.createDataFrame([(1, 10), (2, 10), (2, 11)], SCHEMAS["region_places"]) \
+        .write.parquet(os.path.join(scratch, "region_places.parquet"))
+    spark.createDataFrame([(10, "10001", "zipcode", "US"), (11, "10002", "zipcode", "US")], SCHEMAS["places"]) \
+        .write.parquet(os.path.join(scratch, "places.parquet"))
+    spark.createDataFrame([("10001", square(0, 0)), ("10002", square(1, 0, clockwise=True))],
+                          SCHEMAS["postal_shapes"]).write.parquet(os.path.join(scratch, "postal_shapes.parquet"))
+    expect = brute_locate(rows)
+    got = {r.region_id: (r.located, r.country_code, r.state) for r in GR.locate_regions(spark, scratch).collect()}
+    assert got == expect
+    assert GR.region_misses(spark, scratch).count() == sum(
+        1 if not loc else (c is None) + (s is None) for loc, c, s in expect.values())
+    out = os.path.join(scratch, "dissolved")
+    stored = GR.dissolve_regions(spark, scratch, parent_id=1, out_path=out)
+    # Region names are r1 and r2: r1 has one tile, r2 two side by side.
+    rings = {(r.region_name, r.ring): r.ring_area for r in stored.collect()}
+    assert sorted(round(a, 9) for a in rings.values()) == [1.0, 2.0]
+    areas = {r.region_name: r.area for r in GR.dissolved_area(spark, scratch, parent_id=1).collect()}
+    assert areas == {"r1": pytest.approx(1.0), "r2": pytest.approx(2.0)}
