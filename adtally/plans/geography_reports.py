@@ -37,14 +37,21 @@ def region_postal_areas(spark: SparkSession, tables_dir: str, parent_id=None, co
 
 
 def dissolve_regions(spark: SparkSession, tables_dir: str, parent_id=None, country: str = "US",
-                     out_path: str | None = None) -> DataFrame:
-    """Union of the postal areas of each child region name; written as Parquet when ``out_path`` is given."""
+                     out_path: str | None = None, table: str | None = None) -> DataFrame:
+    """Union of the postal areas of each child region name.
+
+    Stored as Parquet at ``out_path`` or as the catalog table ``table`` when
+    one is given (replacing what was there), and read back from it.
+    """
     areas = region_postal_areas(spark, tables_dir, parent_id, country)
     dissolved = G.dissolve_regions(areas.select("region_name", "ring"))
-    if out_path is None:
-        return dissolved
-    dissolved.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    if table is not None:
+        dissolved.write.mode("overwrite").saveAsTable(table)
+        return spark.table(table)
+    if out_path is not None:
+        dissolved.write.mode("overwrite").parquet(out_path)
+        return spark.read.parquet(out_path)
+    return dissolved
 
 
 def dissolved_area(spark: SparkSession, tables_dir: str, parent_id=None, country: str = "US") -> DataFrame:
