@@ -24,6 +24,33 @@ def query_functions():
     return out + [("click_drop_reasons", click_jobs.click_drop_reasons)]
 
 
+def plan_nodes(node):
+    """Every node of a physical plan, looking inside adaptive plans and query stages."""
+    yield node
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        yield from plan_nodes(node.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from plan_nodes(node.plan())
+    kids = node.children()
+    for i in range(kids.size()):
+        yield from plan_nodes(kids.apply(i))
+
+
+def unpartitioned_windows(df) -> list[str]:
+    root = df._jdf.queryExecution().executedPlan()
+    return [n.toString() for n in plan_nodes(root) if n.nodeName() == "Window" and n.partitionSpec().isEmpty()]
+
+
+def test_unpartitioned_window_is_detected(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    df = spark.range(5).withColumn("n", F.row_number().over(Window.orderBy("id")))
+    assert unpartitioned_windows(df)
+    ok = spark.range(5).withColumn("n", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
+    assert not unpartitioned_windows(ok)
+
+
 def executed_plan(df) -> str:
     df.write.format("noop").mode("overwrite").save()
     return df._jdf.queryExecution().executedPlan().toString()
@@ -31,9 +58,12 @@ def executed_plan(df) -> str:
 
 @pytest.mark.parametrize("name,fn", query_functions(), ids=lambda v: v if isinstance(v, str) else "")
 def test_plan_shape(spark, name, fn):
-    plan = executed_plan(fn(spark, os.path.join(data_root(), "sf0.001")))
+    df = fn(spark, os.path.join(data_root(), "sf0.001"))
+    plan = executed_plan(df)
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, f"{name} uses {bad}"
+    # A window without partition keys would sort the whole input in one task.
+    assert not unpartitioned_windows(df), f"{name} has an unpartitioned window"
 
 
 def test_scans_read_only_needed_columns(spark):
