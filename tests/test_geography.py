@@ -28,6 +28,7 @@ BOUNDARIES = [
     ("BB", None, square(10, 0, 10, clockwise=True)),
     ("CC", "nt", square(0, 10, 10, closed=True)),
     ("DD", "NT", square(10, 10, 10)),
+    (None, "zz", square(20, 0, 5)),      # a state that names no country
 ]
 
 
@@ -113,6 +114,9 @@ def test_lists_and_misses(located_case):
             want.append((rid, "state"))
     assert misses == sorted(want)
     assert (6, "location") in misses and (5, "country") in misses and (5, "state") in misses
+    stateless = {rid for rid, (_, c, s) in expect.items() if c is None and s == "zz"}
+    assert stateless and all((rid, "country") in misses for rid in stateless)
+    assert stateless <= {rid for s, rid in by_state if s == "zz"}
 
 
 def test_region_postal_areas(spark):
