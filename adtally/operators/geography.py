@@ -19,8 +19,6 @@ first; repeating the first vertex at the end is allowed.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -241,35 +239,42 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def chain_rings(edges: DataFrame) -> DataFrame:
+def chain_rings(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Order each ring's edges: ring key (its smallest edge) and position from that edge.
 
     Pointer doubling: after k rounds every edge knows the smallest edge among
-    the next 2^k edges of its ring and how far ahead it lies, so
-    ceil(log2(longest ring)) self-joins label every ring.  Each round is
-    checkpointed to the session's checkpoint folder, so a lost executor
-    recomputes one round, not the whole chain.
+    the next 2^k edges of its ring and how far ahead it lies.  An edge's
+    window is complete once it has wrapped around its ring (both halves share
+    their smallest edge), once the half ahead is complete, or at the end of an
+    open chain; rounds stop when every window is complete, about
+    log2(longest ring) + 1 self-joins, however many edges a region name has.
+    Each round is checkpointed to the session's checkpoint folder, so a lost
+    executor recomputes one round, not the whole chain.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     succ = _successors(edges)
     state = _cut(succ.select("region_name", "edge", "next", F.col("edge").alias("lab"),
-                             F.lit(0).cast("long").alias("off")))
-    longest = state.groupBy("region_name").count().agg(F.max("count")).first()[0] or 0
+                             F.lit(0).cast("long").alias("off"), F.lit(False).alias("full")))
     span = 1
-    for _ in range(max(0, math.ceil(math.log2(max(longest, 1))))):
+    for _ in range(max_rounds):
         ahead = state.select(F.col("region_name").alias("n_name"), F.col("edge").alias("n_edge"),
                              F.col("next").alias("n_next"), F.col("lab").alias("n_lab"),
-                             F.col("off").alias("n_off"))
+                             F.col("off").alias("n_off"), F.col("full").alias("n_full"))
         joined = state.join(ahead, (F.col("region_name") == F.col("n_name")) & (F.col("next") == F.col("n_edge")),
                             "left")
         mine = F.struct(F.col("lab").alias("lab"), F.col("off").alias("off"))
         theirs = F.struct(F.col("n_lab").alias("lab"), (F.col("n_off") + F.lit(span)).alias("off"))
-        best = F.when(F.col("n_edge").isNull(), mine).otherwise(F.least(mine, theirs))
+        at_end = F.col("n_edge").isNull()
+        best = F.when(at_end, mine).otherwise(F.least(mine, theirs))
+        full = F.col("full") | at_end | F.coalesce(F.col("n_full") | (F.col("n_lab") == F.col("lab")), F.lit(False))
         state = _cut(joined.select("region_name", "edge",
-                                   F.when(F.col("n_edge").isNull(), F.col("next")).otherwise(F.col("n_next"))
-                                   .alias("next"),
-                                   best.lab.alias("lab"), best.off.alias("off")))
+                                   F.when(at_end, F.col("next")).otherwise(F.col("n_next")).alias("next"),
+                                   best.lab.alias("lab"), best.off.alias("off"), full.alias("full")))
         span *= 2
+        if state.where(~F.col("full")).isEmpty():
+            break
+    else:
+        raise RuntimeError(f"rings not closed after {max_rounds} doubling rounds")
     sizes = state.groupBy("region_name", "lab").agg(F.count(F.lit(1)).alias("ring_edges"))
     return (state.join(sizes, ["region_name", "lab"])
             .select("region_name", "lab", "edge", "ring_edges",
