@@ -144,6 +144,20 @@ def _capped_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in CAPPED_COLUMNS]
 
 
+def _keyed(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """The keys renamed with a prefix, so a join with the table they came from stays unambiguous."""
+    return df.select(*[F.col(k).alias(prefix + k) for k in keys],
+                     *[c for c in df.columns if c not in keys])
+
+
+def _same_key(keys: list[str], prefix: str) -> Column:
+    """Equality on every key against its prefixed copy, NULLs equal (as grouping treats them)."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(prefix + k))
+    return cond
+
+
 def capped_clicks(clicks: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """Billable clicks as the burst join of the original report produces them.
 
@@ -154,32 +168,31 @@ def capped_clicks(clicks: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     group's own (non-NULL) zone is a burst.  A session with 7 clicks in zone 1
     and 2 in zone 2 gives 5 + 4 rows.
 
-    One pass: the clicks are hash-partitioned once by (day, session, flight,
-    creative); every window below partitions by a superset of those keys, so
-    no further shuffle happens.  Each row then emits its copies (its own, if
-    kept, plus its share of the repeated top rows) in one explode, and only
-    ranks up to ``cap`` count.  Windows buffer to disk, so a huge session
-    spills instead of failing.
+    No step holds a whole session: burst groups come from a count that is
+    combined map-side; the clicks outside bursts are kept by an anti-join
+    against those (few) groups; the repeated rows come from a top-``cap``
+    window that Spark trims per partition before the shuffle.  A bot session
+    with a third of all clicks therefore moves only its group counts and its
+    first rows.
     """
     k4 = ["date_key", "session_id", "flight_id", "creative_id"]
-    c = clicks.select(*k4, *[x for x in CAPPED_COLUMNS if x not in k4]).repartition(*k4)
-    w5 = Window.partitionBy(*k4, "zone_id")
-    w4 = Window.partitionBy(*k4)
-    w6 = Window.partitionBy(*k4, "zone_id", "region_id").orderBy(*_capped_order())
-    c = c.withColumn("_burst", F.count(F.lit(1)).over(w5) > cap)
     keys_ok = F.col("session_id").isNotNull() & F.col("flight_id").isNotNull() & F.col("creative_id").isNotNull()
-    burst_zones = F.size(F.collect_set(F.when(F.col("_burst"), F.col("zone_id"))).over(w4))
-    null_zone_burst = F.max(F.when(F.col("_burst") & F.col("zone_id").isNull(), 1).otherwise(0)).over(w4)
-    c = c.withColumn("_m", F.when(keys_ok, burst_zones + null_zone_burst).otherwise(F.lit(0)))
-    c = c.withColumn("_rn", F.row_number().over(w6))
-    own_burst = keys_ok & F.col("zone_id").isNotNull() & F.col("_burst")
-    own = F.when(own_burst, F.lit(0)).otherwise(F.lit(1))
+    groups = click_bursts(clicks, cap).where(keys_ok)
+    # Rows of a burst with a non-NULL zone are billed only through the repeated top rows.
+    own_bursts = _keyed(groups.where(F.col("zone_id").isNotNull()).select(*BURST_KEY), BURST_KEY, "_b_")
+    kept = clicks.join(own_bursts, _same_key(BURST_KEY, "_b_"), "left_anti")
+    # m: bursts per (day, session, flight, creative), NULL zone included.
+    m = _keyed(groups.groupBy(*k4).agg(F.count(F.lit(1)).alias("_m")), k4, "_m_")
+    w = Window.partitionBy(*k4, "zone_id", "region_id").orderBy(*_capped_order())
+    top = (clicks.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
+                 .join(m, _same_key(k4, "_m_"), "inner"))
     # The i-th ranked row fills positions (i-1)*m+1 .. i*m of the repeated list.
-    share = F.greatest(F.lit(0), F.least(F.col("_m"), F.lit(cap) - (F.col("_rn") - 1) * F.col("_m")))
-    copies = (own + F.when(F.col("_m") > 0, share).otherwise(F.lit(0))).cast("int")
-    return (c.where(copies > 0)
-             .select(*CAPPED_COLUMNS, F.explode(F.sequence(F.lit(1), copies)).alias("_k"))
-             .drop("_k"))
+    share = F.greatest(F.lit(0), F.least(F.col("_m"), F.lit(cap) - (F.col("_rn") - 1) * F.col("_m"))).cast("int")
+    repeated = (top.select(*CAPPED_COLUMNS, share.alias("_share"))
+                   .where(F.col("_share") > 0)
+                   .select(*CAPPED_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_share"))).alias("_k"))
+                   .drop("_k"))
+    return kept.select(*CAPPED_COLUMNS).unionByName(repeated)
 
 
 def capped_clicks_zone_exact(clicks: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
