@@ -236,6 +236,7 @@ def _successors(edges: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
+    """Write one doubling round to the shared checkpoint folder, cutting its lineage."""
     return df.checkpoint(eager=True)
 
 
