@@ -85,3 +85,51 @@ def test_click_through_rates(spark):
     assert k.ctr == 33.3322 and abs(k.ecpm - 500 / 3) < 1e-9
     r = C.custom_daily_report(C.revenue_kpis_daily(daily)).first()
     assert r.ctr == 33 and r.z7 == 0 and r.version == 1 and r.report_id == "0"
+
+
+def brute_capped(rows, cap=5):
+    """The documented capping rule, row by row: rows are (session, flight, creative, zone, spend, region)."""
+    from collections import Counter
+
+    def capped(r):
+        s, f, cr, z, sp, rg = r
+        return (f, "c", cr, z, sp, 0.0, rg, "2024-02-01")
+
+    def k4(r):
+        return r[0], r[1], r[2]
+
+    group_n = Counter((k4(r), r[3]) for r in rows)
+    burst = {g for g, n in group_n.items() if n > cap}
+    keys_ok = lambda r: r[0] is not None and r[1] is not None and r[2] is not None
+    m = Counter(k for (k, _z) in burst if all(v is not None for v in k))
+    out = Counter()
+    groups = {}
+    for r in rows:
+        groups.setdefault((k4(r), r[3], r[5]), []).append(r)
+        if not (keys_ok(r) and r[3] is not None and (k4(r), r[3]) in burst):
+            out[capped(r)] += 1
+    nulls_last = lambda t: tuple((v is None, v if v is not None else 0) for v in t)
+    for (k, _z, _rg), members in groups.items():
+        mk = m[k] if all(v is not None for v in k) else 0
+        if mk == 0:
+            continue
+        ranked = sorted((capped(r) for r in members), key=nulls_last)
+        repeated = [t for t in ranked for _ in range(mk)][:cap]
+        out.update(repeated)
+    return out
+
+
+def test_capped_clicks_match_the_rule_on_mixed_sessions(spark):
+    import random
+    from collections import Counter
+    rng = random.Random(5)
+    rows = [("hot", "f", "cr", 1, float(rng.randrange(4)), 1) for _ in range(60)]       # one bot-like burst
+    for _ in range(400):
+        rows.append((rng.choice(["s1", "s2", "s3", None]), rng.choice(["f", "g", None]), rng.choice(["cr", None]),
+                     rng.choice([1, 2, 3, None]), float(rng.randrange(3)), rng.choice([1, 2])))
+    rows += rows[:30]                                                                  # repeated rows
+    df = spark.createDataFrame(
+        [(s, f, "c", cr, z, sp, 0.0, rg, None, None, "ip", "2024-02-01") for s, f, cr, z, sp, rg in rows],
+        C.SESSION_CLICK_SCHEMA)
+    got = Counter(tuple(r) for r in C.capped_clicks(df).select(*C.CAPPED_COLUMNS).collect())
+    assert got == brute_capped(rows)
