@@ -117,7 +117,9 @@ def _spend(text: Column, as_type: str) -> Column:
 
 def session_clicks(decoded: DataFrame) -> DataFrame:
     """Typed click rows from decoded payloads; non-JSON payloads keep a row with NULL ids."""
-    p = decoded.select("*", F.from_json("payload", PAYLOAD_SCHEMA).alias("j"))
+    # Parsed once per row: behind a one-element explode, neither pushed-down key
+    # filters nor Spark's per-field JSON pruning can split it into one parse per field.
+    p = decoded.select("*", F.explode(F.array(F.from_json("payload", PAYLOAD_SCHEMA))).alias("j"))
     j = F.col("j")
     return p.select(
         j.uuid.alias("session_id"), j.flight_id.alias("flight_id"), j.campaign_id.alias("campaign_id"),
