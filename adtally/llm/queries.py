@@ -7,15 +7,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.exact_duplicates import exact_duplicates
+from adtally.llm.language_id import languages
 from adtally.llm.near_duplicates import near_duplicates
+from adtally.llm.quality import quality_scores
 from adtally.llm.secret_scan import scan_secrets
 from adtally.llm.source_mix import mix_copies, word_count
 from adtally.llm.storage import stored
 from adtally.llm.token_records import read_token_records, write_token_records
+from adtally.llm.toxicity import toxicity_scores
 from adtally.session import work_dir
 
 END_ID = 1
@@ -58,3 +61,26 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share 80 % of their four-word shingles."""
     return near_duplicates(table(spark, tables_dir, "documents"), shingle_words=4, percent=80)
+
+
+def fold(folds: int) -> Column:
+    """Remainder of the CRC-32 of a document's id, written as text; rows without an id are in fold 0."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)), F.lit(0))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labelled ones."""
+    scored = toxicity_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), fold(5) != 0)
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from three quarters of the labelled ones."""
+    scored = quality_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), fold(4) != 2)
+    return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of those that name theirs."""
+    found = languages(table(spark, tables_dir, "documents"), fold(3) != 1)
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")

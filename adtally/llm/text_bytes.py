@@ -21,6 +21,8 @@ _STEP = U64(0xC2B2AE3D27D4EB4F)
 _BYTE_VALUES = np.random.default_rng(20_240_101).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_MARK = np.zeros(256, bool)
+_MARK[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -47,6 +49,20 @@ class Words:
     row: np.ndarray
     hash: np.ndarray
     first: np.ndarray  # first[i] is the number of words before row i; one entry more than rows
+    _sums: np.ndarray
+    _inverse: np.ndarray
+
+    def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the bytes from ``start`` to ``end``, the same wherever they stand."""
+        return mix((self._sums[end] - self._sums[start]) * self._inverse[start])
+
+    def without_marks(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of each word without ASCII punctuation around it; a word of marks alone keeps its last byte."""
+        start, end = self.start.copy(), self.end.copy()
+        for _ in range(3):
+            end -= _MARK[chunk.data[end - 1]] & (end - start > 1)
+            start += _MARK[chunk.data[start]] & (end - start > 1)
+        return start, end
 
 
 def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
@@ -94,7 +110,9 @@ def words(chunk: Chunk, lower: bool = True) -> Words:
     inverse = np.cumprod(inverse, dtype=np.uint64)
     first = np.searchsorted(start, chunk.offsets)
     row = np.repeat(np.arange(chunk.rows), np.diff(first))
-    return Words(start, end, row, mix((total[end] - total[start]) * inverse[start]), first)
+    found = Words(start, end, row, start, first, total, inverse)
+    found.hash = found.span_hash(start, end)
+    return found
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,3 +149,12 @@ def per_row(reduce: np.ufunc, values: np.ndarray, bounds: np.ndarray, empty=0) -
     if len(full):
         out[full] = reduce.reduceat(values, bounds[:-1][full])
     return out
+
+
+def word_hashes(texts: list[str]) -> list[np.ndarray]:
+    """Hashes of each text's words, lower-cased and without marks around them."""
+    out = []
+    for chunk in chunks(pa.array(texts, pa.string())):
+        found = words(chunk)
+        out += np.split(found.span_hash(*found.without_marks(chunk)), found.first[1:-1])
+    return out
