@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.llm.decontaminate import find_leaks
 from adtally.llm.exact_duplicates import exact_duplicates
 from adtally.llm.language_id import languages
 from adtally.llm.near_duplicates import near_duplicates
@@ -84,3 +85,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, learned from two thirds of those that name theirs."""
     found = languages(table(spark, tables_dir, "documents"), fold(3) != 1)
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item or an edited copy, with the item and how well it aligns."""
+    return find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
