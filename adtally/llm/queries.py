@@ -15,6 +15,7 @@ from adtally.llm.exact_duplicates import exact_duplicates
 from adtally.llm.language_id import languages
 from adtally.llm.near_duplicates import near_duplicates
 from adtally.llm.quality import quality_scores
+from adtally.llm.repeated_passages import cut_repeated_passages
 from adtally.llm.secret_scan import scan_secrets
 from adtally.llm.source_mix import mix_copies, word_count
 from adtally.llm.storage import stored
@@ -90,3 +91,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item or an edited copy, with the item and how well it aligns."""
     return find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document when passages of 50 bytes from earlier documents are cut out."""
+    cut = cut_repeated_passages(table(spark, tables_dir, "documents"), size=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

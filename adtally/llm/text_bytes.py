@@ -54,7 +54,7 @@ class Words:
 
     def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of the bytes from ``start`` to ``end``, the same wherever they stand."""
-        return mix((self._sums[end] - self._sums[start]) * self._inverse[start])
+        return span_hash((self._sums, self._inverse), start, end)
 
     def without_marks(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of each word without ASCII punctuation around it; a word of marks alone keeps its last byte."""
@@ -91,6 +91,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(33))
 
 
+def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``span_hash`` needs to hash any part of ``data``."""
+    powers, inverse = np.full(len(data) + 1, _BASE), np.full(len(data) + 1, _BASE_INVERSE)
+    powers[0] = inverse[0] = 1
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * np.cumprod(powers)[:-1], out=total[1:])
+    return total, np.cumprod(inverse)
+
+
+def span_hash(sums: tuple[np.ndarray, np.ndarray], start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from ``start`` to ``end``, the same wherever they stand."""
+    total, inverse = sums
+    return mix((total[end] - total[start]) * inverse[start])
+
+
 def words(chunk: Chunk, lower: bool = True) -> Words:
     """The words of each row: maximal runs without space, tab, line or form feed; A-Z as a-z if asked."""
     data, n = chunk.data, len(chunk.data)
@@ -100,14 +115,7 @@ def words(chunk: Chunk, lower: bool = True) -> Words:
     starts_row[chunk.offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | starts_row))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | starts_row))
-    powers = np.full(n + 1, _BASE)
-    powers[:1] = 1
-    powers = np.cumprod(powers, dtype=np.uint64)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[_LOWER[data] if lower else data] * powers[:-1], out=total[1:])
-    inverse = np.full(n + 1, _BASE_INVERSE)
-    inverse[:1] = 1
-    inverse = np.cumprod(inverse, dtype=np.uint64)
+    total, inverse = prefix_sums(_LOWER[data] if lower else data)
     first = np.searchsorted(start, chunk.offsets)
     row = np.repeat(np.arange(chunk.rows), np.diff(first))
     found = Words(start, end, row, start, first, total, inverse)
