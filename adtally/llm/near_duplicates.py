@@ -154,7 +154,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns: one document of each near-duplicate group.
 
-    Of rows that repeat a kept doc_id all stay only if nothing else links them; exact repeats of a row leave one.
+    A doc_id stays once, also if it repeats; rows without one all stay.
     """
     found = near_duplicates(docs, shingle_words, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return docs.join(found, "doc_id", "left_anti").withColumn("_alone", alone).dropDuplicates(["doc_id", "_alone"]).select(docs.columns)

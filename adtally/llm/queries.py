@@ -72,8 +72,8 @@ def fold(folds: int) -> Column:
 
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from four fifths of the labelled ones."""
-    scored = toxicity_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), fold(5) != 0)
-    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = toxicity_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), fold(5) != 0, ["doc_id"])
+    return scored.select("row.doc_id", "score").select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from adtally.llm.suffix_array import shares_prefix, suffix_array
 from adtally.llm.text_bytes import CHUNK_BYTES, U64, chunks, mix, prefix_sums, span_hash
 
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 24
+#: Bytes looked at together when anchors are sought; arrays of this length stay in a core's cache.
+PIECE_BYTES = 1 << 16
 BLOCK_BYTES = 4 * CHUNK_BYTES
 #: Occurrences from which an anchor's passages are dealt one by one.
 WIDE = 20_000
@@ -61,15 +63,17 @@ def _text(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 def find_slices(data: np.ndarray, offsets: np.ndarray, size: int) -> Slices:
     """All passages of the texts, led by their anchors."""
     parts = []
-    for low in range(0, len(data), CHUNK_BYTES):
-        piece = data[low: low + CHUNK_BYTES + size - 1]
+    for low in range(0, len(data), PIECE_BYTES):
+        piece = data[low: low + PIECE_BYTES + size - 1]
         if len(piece) < size:
             break
         eight = np.zeros(len(piece) - 7, np.uint64)
         for k in range(8):
             eight |= piece[k: len(piece) - 7 + k].astype(np.uint64) << U64(8 * k)
-        hashes = mix(eight[: 8 - ANCHOR_BYTES] * U64(0x9FB21C651E98DF25) + mix(eight[ANCHOR_BYTES - 8:]))
-        mask = U64((1 << 22) - 1)  # the low bits hold the place, so that the first of equal anchors leads
+        hashes = np.zeros(len(piece) - ANCHOR_BYTES + 1, np.uint64)
+        for k in range(0, ANCHOR_BYTES, 8):
+            hashes = mix(hashes + eight[k: k + len(hashes)])
+        mask = U64((1 << 17) - 1)  # the low bits hold the place, so that the first of equal anchors leads
         leads = _sliding_minimum((hashes & ~mask) | np.arange(len(hashes), dtype=np.uint64), size - ANCHOR_BYTES + 1)
         lead = (leads & mask).astype(np.int64)
         at = np.arange(low, low + len(lead))
@@ -137,18 +141,38 @@ class _Block:
         self.entry = np.cumsum(new) - 1
         self.distinct = self.slices.take(new)
         self.owner = self.ids[self.distinct.row]
-        self.shards = _split(np.where(wide[order][new], text_hash[new], self.distinct.anchor), shards)
+        self.leads = np.where(wide[order][new], text_hash[new], self.distinct.anchor)
+        self.shards = _split(self.leads, shards)
 
 
 def _bytes_of(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return data[np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())]
 
 
-def _repeats(data: np.ndarray, passages: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
+def _repeats(data: np.ndarray, passages: np.ndarray, owner: np.ndarray, lead: np.ndarray, size: int) -> np.ndarray:
     """For each slice in ``data`` a bit per passage: it also stands in a slice of an earlier owner."""
     length = passages + size - 1
     first = np.cumsum(length) - length
-    place = np.repeat(first, passages) + np.arange(passages.sum()) - np.repeat(np.cumsum(passages) - passages, passages)
+    # Equal slices need no sorting of suffixes: all but those of the first owner are repeats.
+    content = span_hash(prefix_sums(data), first, first + length)
+    order = np.lexsort((owner, content))
+    new = np.concatenate([[True], content[order][1:] != content[order][:-1]])
+    one, entry = order[new], np.empty(len(order), np.int64)
+    entry[order] = np.cumsum(new) - 1
+    bits = np.zeros(len(one), np.uint64)
+    _, place, count = np.unique(lead[one], return_inverse=True, return_counts=True)
+    some = np.flatnonzero(count[place] > 1)
+    if len(some):
+        chosen = one[some]
+        bits[some] = _sorted_repeats(_bytes_of(data, first[chosen], length[chosen]), passages[chosen], owner[chosen], size)
+    return np.where(owner > owner[one][entry], ~U64(0), bits[entry])
+
+
+def _sorted_repeats(data: np.ndarray, passages: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
+    """The same for slices that all differ, by the suffix array of their text."""
+    length = passages + size - 1
+    first = np.cumsum(length) - length
+    place = np.repeat(first - (np.cumsum(passages) - passages), passages) + np.arange(passages.sum())
     owners = np.full(len(data), _LAST)
     owners[place] = np.repeat(owner, passages)
     order = suffix_array(data, size)
@@ -164,11 +188,11 @@ def cut_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     """Remove every byte that a string of ``size`` bytes covers which also starts in a document with a smaller doc_id.
 
     Texts are UTF-8 bytes; null is empty.  Overlapping strings count, they never cross documents, and are judged on the
-    input.  ``size`` is 24 to 79.  Returns one row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans (runs removed)
+    input.  ``size`` is 32 to 87.  Returns one row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans (runs removed)
     and kept (binary: what is left).  Rows with one doc_id take nothing from each other; those without one come last.
     """
     if not ANCHOR_BYTES + 8 <= size < ANCHOR_BYTES + 64:
-        raise ValueError("size must be 24 to 79")
+        raise ValueError("size must be 32 to 87")
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(total // BLOCK_BYTES + int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -193,15 +217,15 @@ def cut_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
         block = _Block(rows, size)
         block.share(answers, shards)
         d = block.distinct
-        parts = [(s, _bytes_of(block.data, d.start[p], d.passages[p] + size - 1), d.passages[p], block.owner[p]) for s, p in block.shards]
+        parts = [(s, _bytes_of(block.data, d.start[p], d.passages[p] + size - 1), d.passages[p], block.owner[p], block.leads[p] >> U64(32)) for s, p in block.shards]
         return pa.table({"shard": pa.array([p[0] for p in parts], pa.int64()), "block": pa.array([key[0].as_py()] * len(parts), pa.int64()),
                          **{name: pa.array([p[k].astype(kind).tobytes() for p in parts], pa.binary())
-                            for k, name, kind in ((1, "slices", np.uint8), (2, "passages", np.uint8), (3, "owners", np.int64))}})
+                            for k, name, kind in ((1, "slices", np.uint8), (2, "passages", np.uint8), (3, "owners", np.int64), (4, "leads", np.uint32))}})
 
     def sort(key: tuple, rows: pa.Table) -> pa.Table:
         passages = _arrays(rows["passages"], np.uint8)
         found = _repeats(_join(_arrays(rows["slices"], np.uint8), np.uint8), _join(passages, np.uint8).astype(np.int64),
-                         _join(_arrays(rows["owners"], np.int64), np.int64), size)
+                         _join(_arrays(rows["owners"], np.int64), np.int64), _join(_arrays(rows["leads"], np.uint32), np.uint32), size)
         parts = np.split(found, np.cumsum([len(p) for p in passages])[:-1])
         return pa.table({"shard": rows["shard"], "block": rows["block"], "repeats": pa.array([p.tobytes() for p in parts], pa.binary())})
 
@@ -226,7 +250,7 @@ def cut_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
 
     reported = blocks.groupBy("block").applyInArrow(report, "shard long, block long, anchors binary, counts binary")
     states = reported.groupBy("shard").applyInArrow(compare, "shard long, block long, state binary")
-    sent = blocks.groupBy("block").cogroup(states.groupBy("block")).applyInArrow(send, "shard long, block long, slices binary, passages binary, owners binary")
+    sent = blocks.groupBy("block").cogroup(states.groupBy("block")).applyInArrow(send, "shard long, block long, slices binary, passages binary, owners binary, leads binary")
     sorted_ = sent.groupBy("shard").applyInArrow(sort, "shard long, block long, repeats binary")
     answers = states.join(sorted_, ["shard", "block"], "full")
     return (blocks.groupBy("block").cogroup(answers.groupBy("block"))

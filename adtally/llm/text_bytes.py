@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -93,11 +94,20 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What ``span_hash`` needs to hash any part of ``data``."""
-    powers, inverse = np.full(len(data) + 1, _BASE), np.full(len(data) + 1, _BASE_INVERSE)
-    powers[0] = inverse[0] = 1
+    powers, inverse = _powers(max(CHUNK_BYTES, 1 << len(data).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * np.cumprod(powers)[:-1], out=total[1:])
-    return total, np.cumprod(inverse)
+    np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=total[1:])
+    return total, inverse[: len(data) + 1]
+
+
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, from 0 to ``size``."""
+    both = np.full(size + 1, _BASE), np.full(size + 1, _BASE_INVERSE)
+    for powers in both:
+        powers[0] = 1
+        np.cumprod(powers, out=powers)
+    return both
 
 
 def span_hash(sums: tuple[np.ndarray, np.ndarray], start: np.ndarray, end: np.ndarray) -> np.ndarray:

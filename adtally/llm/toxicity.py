@@ -17,6 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from adtally.llm.storage import stored
 from adtally.llm.text_bytes import Chunk, Words, chunks, distinct_per_row, word_hashes, words
@@ -70,13 +71,16 @@ def learn_lexicon(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def features(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of ``docs`` and an array of features for each text."""
+    """row (a struct of the columns ``keep`` of ``docs``) and an array of features for each text."""
     terms, weights = lexicon
     people = np.array([h[0] for h in word_hashes(SECOND_PERSON)])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column("text")):
+            given = batch.column("row")
+            column = dict(zip([field.name for field in given.type], given.flatten()))
+            kept = pa.StructArray.from_arrays([column[c] for c in keep], keep)
+            for chunk in chunks(column["text"]):
                 found = words(chunk)
                 parts = _terms(chunk, found)
                 weight = np.zeros(len(found.row))
@@ -93,29 +97,34 @@ def features(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], keep: list
                 hits = [total(weight > 0), total(weight > 4), total(weight), total((weight > 0) & near)]
                 table = np.column_stack([*hits, *(h / count for h in hits), top, statistics(chunk, found)[:, 2:]])
                 values = pa.ListArray.from_arrays(np.arange(0, table.size + 1, table.shape[1], dtype=np.int32), table.ravel())
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(chunk.first, chunk.rows) for c in keep), values], [*keep, "features"])
+                yield pa.RecordBatch.from_arrays([kept.slice(chunk.first, chunk.rows), values], ["row", "features"])
 
-    schema = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.select(*keep, "text").mapInArrow(describe, f"{schema}, features array<double>")
+    schema = StructType([StructField("row", StructType([docs.schema[c] for c in keep])), StructField("features", ArrayType(DoubleType()))])
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in dict.fromkeys([*keep, "text"])]).alias("row")).mapInArrow(describe, schema)
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, train: Column, sample: int = 20_000) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, train: Column, keep: list[str], sample: int = 20_000) -> DataFrame:
     """Score every text; labels (doc_id, toxic) are learned from the rows of ``docs`` for which ``train`` holds.
 
-    A random sample of about ``sample`` labelled texts is learned from.  Returns doc_id and score (0 to 1) for each row;
-    without labels of both kinds every score is 0.
+    A random sample of about ``sample`` labelled texts is learned from.  Returns row (a struct of the columns ``keep``) and
+    score (0 to 1) for each row of ``docs``; without labels of both kinds every score is 0.
     """
     known = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).where(train))
     part = min(1.0, sample / max(1, known.count()))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("toxic")), F.lit(1_000_000))
-    chosen = stored(docs.join(known.where(draw < part * 1_000_000), "doc_id")
+    chosen = stored(docs.select("doc_id", "text").join(known.where(draw < part * 1_000_000), "doc_id")
                     .select("text", "toxic", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)).alias("part")), "labelled-texts")
     lexicon = learn_lexicon(chosen.where("part < 2"))
-    learned = stored(features(chosen, lexicon, ["toxic", "part"]).select("toxic", "part", array_to_vector("features").alias("features")), "labelled-features")
-    if not len(lexicon[0]) or learned.where("part = 2").select("toxic").distinct().count() < 2:
-        return docs.select("doc_id", F.lit(0.0).alias("score"))
+    learned = stored(features(chosen, lexicon, ["toxic", "part"]).select("row.toxic", "row.part", array_to_vector("features").alias("features")), "labelled-features")
+    if not len(lexicon[0]) or learned.where("part = 2").select("toxic").distinct().count() < 2 or learned.where("part = 3").isEmpty():
+        return docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.lit(0.0).alias("score"))
     trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(learned.where("part = 2"))
     output = lambda rows: trees.transform(rows).withColumn("output", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
     curve = IsotonicRegression(labelCol="toxic", featuresCol="output", predictionCol="score").fit(output(learned.where("part = 3")))
-    scored = curve.transform(output(features(docs, lexicon, ["doc_id"]).select("doc_id", array_to_vector("features").alias("features"))))
-    return scored.select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
+    scored = curve.transform(output(features(docs, lexicon, keep).select("row", array_to_vector("features").alias("features"))))
+    return scored.select("row", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``least``, with all their columns; every label is learned from."""
+    return toxicity_scores(docs, labels, F.lit(True), docs.columns).where(F.col("score") < least).select("row.*")
