@@ -18,7 +18,7 @@ from adtally.llm.quality import quality_scores
 from adtally.llm.repeated_passages import cut_repeated_passages
 from adtally.llm.secret_scan import scan_secrets
 from adtally.llm.source_mix import mix_copies, word_count
-from adtally.llm.storage import stored
+from adtally.llm.storage import find_package, stored
 from adtally.llm.token_records import read_token_records, write_token_records
 from adtally.llm.toxicity import toxicity_scores
 from adtally.session import work_dir
@@ -28,6 +28,7 @@ SOURCE_WEIGHTS = [5, 2, 1]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    find_package(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

@@ -108,6 +108,8 @@ class _Block:
     """The slices of a block's documents, and the distinct ones among those whose anchor occurs elsewhere too."""
 
     def __init__(self, docs: pa.Table, size: int):
+        # Shuffles deliver rows in any order; each pass over a block has to find the same slices.
+        self.docs = docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.ids = docs["doc_id"].fill_null(_LAST).to_numpy()
         self.data, self.offsets = _text(docs["text"])
         self.size, self.slices = size, find_slices(self.data, self.offsets, size)
@@ -246,7 +248,7 @@ def cut_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
         begins[block.offsets[:-1][np.diff(block.offsets) > 0]] |= gone[block.offsets[:-1][np.diff(block.offsets) > 0]]
         count = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[block.offsets])
         kept = [block.data[a:b][~gone[a:b]].tobytes() for a, b in zip(block.offsets[:-1], block.offsets[1:])]
-        return pa.table({"doc_id": rows["doc_id"], "n_bytes": np.diff(block.offsets), "n_removed": count(gone), "n_spans": count(begins), "kept": pa.array(kept, pa.binary())})
+        return pa.table({"doc_id": block.docs["doc_id"], "n_bytes": np.diff(block.offsets), "n_removed": count(gone), "n_spans": count(begins), "kept": pa.array(kept, pa.binary())})
 
     reported = blocks.groupBy("block").applyInArrow(report, "shard long, block long, anchors binary, counts binary")
     states = reported.groupBy("shard").applyInArrow(compare, "shard long, block long, state binary")

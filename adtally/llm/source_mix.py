@@ -40,7 +40,8 @@ def mix_copies(docs: DataFrame, weights: list[float], share: float = 1.0, max_re
     ``docs`` has doc_id, source and size, and may have more columns.  All rows of a source are expected equally often.
     These expectations are summed along the source in order of size, from one random offset that ``seed`` and source
     decide, and a row is taken once for each whole number that its own share crosses.  The order by size keeps the size
-    taken within about one document of the target.  Rows of size 0 count like any other; no source, no rows.
+    taken within about one document of the target.  Rows of size 0 count like any other, but of a source
+    without any words nothing is taken.  An empty table gives an empty result.
     """
     n = docs.count()
     placed = (docs.withColumn("_class", F.floor(8 * F.log2(1 + F.coalesce("size", F.lit(0)))))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
 
+from pyspark.sql import DataFrame, SparkSession
+
+import adtally
 from adtally.session import work_dir
 
 
@@ -15,3 +18,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def find_package(spark: SparkSession) -> None:
+    """Let Python workers import this library from where the driver found it, also if it isn't installed."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", os.path.dirname(os.path.dirname(os.path.abspath(adtally.__file__))))
