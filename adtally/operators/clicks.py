@@ -85,7 +85,7 @@ def payload_text(url: Column) -> Column:
     """
     s = F.substring_index(F.replace(F.replace(url, F.lit(CLICK_URL_PREFIX), F.lit("")),
                                     F.lit(ENCODED_PAD), F.lit("")), "&", 1)
-    ok = s.rlike(r"^[A-Za-z0-9_-]*={0,2}$")
+    ok = s.rlike(r"^[A-Za-z0-9_-]*={0,2}\z")
     core = F.regexp_replace(s, "=+$", "")
     padded = F.rpad(core, (F.ceil(F.length(core) / 4) * 4).cast("int"), "=")
     std = F.translate(padded, "-_", "+/")
@@ -112,7 +112,8 @@ def _int_of(text: Column) -> Column:
 
 def _spend(text: Column, as_type: str) -> Column:
     """0 when missing, NULL or empty; the number when numeric; else NULL."""
-    return F.when(text.isNull() | (text == ""), F.lit(0).cast(as_type)).otherwise(text.try_cast(as_type))
+    number = F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"), text.try_cast(as_type))
+    return F.when(text.isNull() | (text == ""), F.lit(0).cast(as_type)).otherwise(number)
 
 
 def session_clicks(decoded: DataFrame) -> DataFrame:
@@ -249,12 +250,18 @@ def attribute_delivery(impressions: DataFrame, capped: DataFrame, served: DataFr
                     F.col("e.date_key").alias("date_key"))
 
 
+def _exact_sum(value: Column) -> Column:
+    """Sum of doubles by way of decimals, in any order the same; by way of doubles if one doesn't fit."""
+    exact = value.try_cast("decimal(30,12)")
+    return F.when(F.bool_and(value.isNull() | exact.isNotNull()), F.try_sum(exact).cast("double")).otherwise(F.sum(value))
+
+
 def daily_delivery(delivery: DataFrame) -> DataFrame:
     """Impressions, clicks and revenue per day and delivery grain; revenue is summed exactly."""
     return delivery.groupBy(*DAILY_GRAIN).agg(
         F.count(F.when(F.col("event") == "impression", 1)).alias("impressions"),
         F.count(F.when(F.col("event") == "click", 1)).alias("clicks"),
-        F.sum(F.col("revenue").cast("decimal(30,12)")).cast("double").alias("revenue"))
+        _exact_sum(F.col("revenue")).alias("revenue"))
 
 
 def _head_columns() -> list[Column]:
@@ -289,7 +296,7 @@ def custom_daily_report(kpis: DataFrame) -> DataFrame:
     """Daily KPIs rolled up to (day, campaign, flight, flight name, rate type, zone, region)."""
     g = kpis.groupBy("date_key", "campaign_id", "flight_id", "flight_name", "rate_type", "zone_id", "region_id") \
             .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
-                 F.sum(F.col("revenue").cast("decimal(30,12)")).cast("double").alias("revenue"))
+                 _exact_sum(F.col("revenue")).alias("revenue"))
     has = F.col("impressions") > 0
     ctr = F.when(has, F.expr("(100 * clicks) div impressions")).otherwise(F.lit(0).cast("long"))
     ecpm = F.when(has, 1000 * F.col("revenue") / F.col("impressions")).otherwise(0.0)
