@@ -1,8 +1,10 @@
 """Writers: day-partitioned tables, append-once journals and text reports.
 
 Plain Parquet has no transactions, so every writer here is written to be
-safe to re-run: day tables replace whole partitions, journal appends are
-keyed so a repeated batch adds nothing, and reports overwrite their folder.
+safe to re-run: day tables replace whole partitions, stream batches replace
+only themselves, and reports overwrite their folder.  A stop while
+``overwrite_days`` publishes can leave a day without files, so use it only for
+tables that can be derived again.
 """
 
 from __future__ import annotations
@@ -26,27 +28,56 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _files_of(spark: SparkSession, folder: str) -> list[str] | None:
+    """Names of the files in a folder, None if there is no such folder."""
+    fs, hpath = _fs(spark, folder)
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else None
+
+
 def overwrite_days(df: DataFrame, path: str, days: list[str], partition_col: str = "date_key") -> None:
     """Replace exactly the given day partitions of a table with the rows of ``df``.
 
-    Rows outside ``days`` are dropped.  Each requested day already stored is
-    first overwritten with an empty file through Spark's writer, then the new
-    rows are appended; a day that now yields nothing therefore ends up empty,
-    and a re-run after a failure leaves the same table.  Other days are never
-    touched.  Spark's commit protocol publishes files only at job commit.
+    Rows outside ``days`` are dropped.  One job writes all days that have rows
+    and publishes them when it commits.  A requested day that was stored before
+    and has no rows now keeps its old files through that job; it is then
+    overwritten with an empty file.  Other days are never touched.
     """
     spark = df.sparkSession
-    days = sorted(set(days))
-    fs, hpath = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
+    parts = {day: os.path.join(path, f"{partition_col}={day}") for day in sorted(set(days))}
+    before = {day: _files_of(spark, part) for day, part in parts.items()}
+    (df.where(F.col(partition_col).isin(list(parts))).hint("rebalance", partition_col)
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
     data_schema = T.StructType([f for f in df.schema.fields if f.name != partition_col])
-    if fs.exists(hpath):
-        for day in days:
-            part = os.path.join(path, f"{partition_col}={day}")
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(part)):
-                spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(part)
-    (df.where(F.col(partition_col).isin(days))
-       .write.mode("append").partitionBy(partition_col).parquet(path))
+    for day, part in parts.items():
+        if before[day] is not None and _files_of(spark, part) == before[day]:
+            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(part)
+
+
+def store_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Keep the rows of one stream batch under its number, by day if the rows have one.
+
+    A repeated batch replaces its own files only, so the rows of other batches
+    are never at risk and a stop at any point is mended by the repeat.
+    """
+    keys = ["batch_id"] + [c for c in ("date_key",) if c in df.columns]
+    if "date_key" in df.columns:
+        df = df.hint("rebalance", "date_key")  # few files a day; adaptive execution splits a large day
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
+
+
+def stored_days(spark: SparkSession, path: str, schema, batch_id: int) -> list[str]:
+    """Days that a stored batch touches, read from its partition names."""
+    if not path_exists(spark, path):
+        return []
+    days = read_batches(spark, path, schema).where(F.col("batch_id") == batch_id).select("date_key").distinct()
+    return sorted(r[0] for r in days.collect() if r[0] is not None)
+
+
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All batches stored by ``store_batch``, with their numbers (empty if there are none yet)."""
+    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def read_days(spark: SparkSession, path: str, schema, days: list[str] | None = None,

@@ -1,23 +1,21 @@
 """Structured Streaming versions of click ingestion, daily revenue and flight revenue.
 
 Sources are file streams (new Parquet files of the log tables arrive over
-time).  Each micro-batch is applied in ``foreachBatch`` as an upsert of the
-days it touches:
-
-* click hits are merged into a stored table of deduplicated hits, so proxy
-  retries that arrive in different batches still collapse to one row with
-  the greatest address; the touched days of the session click table are then
-  recomputed from that store;
-* impressions are stored per (batch, day) with dynamic partition overwrite,
-  so a replayed batch replaces its own files instead of adding copies;
-* daily revenue is recomputed for the touched days and replaces them;
-* flight revenue is a stateful streaming aggregate whose updated rows replace
-  those flights' rows in the flight revenue table.
-
-Progress lives in the checkpoint location, and every upsert is idempotent, so
-a restarted query neither loses nor double-counts a batch.  Intermediate
-merges are checkpointed (``DataFrame.checkpoint``) before a stored table they
-were read from is rewritten.
+time).  Each micro-batch is first added to stores that nothing ever clears:
+its rows stand under the number of the batch, and a repeated batch replaces
+only itself.  What readers use is derived from those stores:
+
+* session clicks and daily revenue are recomputed for the days that the batch
+  touches; proxy retries that arrive in different batches still collapse to one
+  row with the greatest address;
+* flight revenue is the sum of small per-batch totals, added up on reading.
+
+Progress lives in the checkpoint location.  A batch that was stopped at any
+point runs again under its number, stores the same rows and derives the same
+days anew, so a restarted query neither loses nor double-counts a hit.
+
+Each batch recomputes whole days, so fewer and larger batches cost less:
+``max_files_per_trigger`` bounds how many new files one batch takes.
 """
 
 from __future__ import annotations
@@ -30,35 +28,26 @@ from pyspark.sql import types as T
 
 from ..operators import clicks as C
 from ..session import ensure_checkpoint_dir, work_dir
-from ..sources.sinks import overwrite_days, path_exists, read_days
+from ..sources.sinks import overwrite_days, read_batches, read_days, store_batch, stored_days
 from ..sources.tables import SCHEMAS, Tables
 
 DEDUP_SCHEMA = T.StructType([T.StructField("hit_time", T.TimestampNTZType()), T.StructField("url", T.StringType()),
                              T.StructField("ip_address", T.StringType()), T.StructField("date_key", T.StringType())])
 IMPRESSION_STORE = "flight_id string, campaign_id string, creative_id string, zone_id int, region_id int, " \
-                   "impression_spend double, batch_id long, date_key string"
+                   "impression_spend double, date_key string"
+FILES_PER_TRIGGER = 1000
 
 
-def _days_of(df: DataFrame) -> list[str]:
-    """Days touched by one micro-batch (at most a handful of calendar days)."""
-    return sorted(r[0] for r in df.select("date_key").distinct().collect() if r[0] is not None)
-
-
-def merge_hits(spark: SparkSession, hits: DataFrame, store: str) -> list[str]:
-    """Merge filtered click hits into the deduplicated hit store; return the touched days."""
-    days = _days_of(hits)
-    if not days:
-        return days
-    old = read_days(spark, store, DEDUP_SCHEMA, days).withColumnRenamed("ip_address", "forwarded_for")
-    merged = C.pixel_dedup(old.unionByName(hits.select("hit_time", "url", "forwarded_for", "date_key")))
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    overwrite_days(merged, store, days)
-    return days
+def add_hits(spark: SparkSession, hits: DataFrame, store: str, batch_id: int) -> list[str]:
+    """Add a batch of filtered click hits to the hit store; return the touched days."""
+    store_batch(C.pixel_dedup(hits.select("hit_time", "url", "forwarded_for", "date_key")), store, batch_id)
+    return stored_days(spark, store, DEDUP_SCHEMA, batch_id)
 
 
 def _stored_session_clicks(spark: SparkSession, hit_store: str, days) -> DataFrame:
-    return C.session_clicks(C.pixel_decode(read_days(spark, hit_store, DEDUP_SCHEMA, days)))
+    """Session clicks of the given days; retries stored by different batches collapse here."""
+    hits = read_batches(spark, hit_store, DEDUP_SCHEMA).where(F.col("date_key").isin(days)).drop("batch_id")
+    return C.session_clicks(C.pixel_decode(C.pixel_dedup(hits.withColumnRenamed("ip_address", "forwarded_for"))))
 
 
 def _run(query) -> None:
@@ -68,14 +57,14 @@ def _run(query) -> None:
 
 
 def click_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        bot_agents=C.DEFAULT_BOT_AGENTS, max_files_per_trigger: int = 1) -> DataFrame:
+                        bot_agents=C.DEFAULT_BOT_AGENTS, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Stream the pixel log into the session click table; return the table once the stream is drained."""
     out_dir = out_dir or work_dir(spark, "click-stream")
     hit_store, clicks_path = os.path.join(out_dir, "hits"), os.path.join(out_dir, "session_clicks")
     stream = C.pixel_filter(Tables(spark, tables_dir).stream("pixel_hits", max_files_per_trigger), None, bot_agents)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        days = merge_hits(spark, batch, hit_store)
+        days = add_hits(spark, batch, hit_store, batch_id)
         if days:
             overwrite_days(_stored_session_clicks(spark, hit_store, days), clicks_path, days)
 
@@ -87,7 +76,7 @@ def click_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def revenue_stream_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          cap: int = C.DEFAULT_CAP, zone_date: str = C.DEFAULT_ZONE_DATE,
-                         source: str = C.DEFAULT_SOURCE, max_files_per_trigger: int = 1) -> DataFrame:
+                         source: str = C.DEFAULT_SOURCE, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Stream clicks and impressions into the daily revenue table, replacing each touched day."""
     out_dir = out_dir or work_dir(spark, "revenue-stream")
     hit_store = os.path.join(out_dir, "hits")
@@ -104,20 +93,13 @@ def revenue_stream_daily(spark: SparkSession, tables_dir: str, out_dir: str | No
     def upsert(batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(spark)
         batch = batch.checkpoint(eager=True)
-        hit_days = merge_hits(spark, batch.where(F.col("kind") == "hit"), hit_store)
-        new_imps = batch.where(F.col("kind") == "impression")
-        imp_days = _days_of(new_imps)
-        if imp_days:
-            (new_imps.select(*[c for c in imp_schema.fieldNames() if c not in ("batch_id", "date_key")],
-                             F.lit(batch_id).cast("long").alias("batch_id"), "date_key")
-                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy("batch_id", "date_key").parquet(imp_store))
-        days = sorted(set(hit_days) | set(imp_days))
+        hit_days = add_hits(spark, batch.where(F.col("kind") == "hit"), hit_store, batch_id)
+        store_batch(batch.where(F.col("kind") == "impression").select(*imp_schema.fieldNames()), imp_store, batch_id)
+        days = sorted(set(hit_days) | set(stored_days(spark, imp_store, imp_schema, batch_id)))
         if not days:
             return
         clicks = _stored_session_clicks(spark, hit_store, days)
-        stored_imps = (spark.read.schema(imp_schema).parquet(imp_store).where(F.col("date_key").isin(days))
-                       if path_exists(spark, imp_store) else spark.createDataFrame([], imp_schema))
+        stored_imps = read_batches(spark, imp_store, imp_schema).where(F.col("date_key").isin(days))
         daily = C.daily_delivery(C.attribute_delivery(stored_imps.drop("batch_id"), C.capped_clicks(clicks, cap),
                                                       served, zones, zone_date))
         overwrite_days(C.revenue_daily(daily, source), daily_path, days)
@@ -126,7 +108,7 @@ def revenue_stream_daily(spark: SparkSession, tables_dir: str, out_dir: str | No
                .option("checkpointLocation", os.path.join(out_dir, "_progress"))
                .trigger(availableNow=True).start())
     schema = C.revenue_daily(C.daily_delivery(C.attribute_delivery(
-        spark.createDataFrame([], imp_schema).drop("batch_id"),
+        spark.createDataFrame([], imp_schema),
         spark.createDataFrame([], C.SESSION_CLICK_SCHEMA).select(*C.CAPPED_COLUMNS), served, zones)), source).schema
     return read_days(spark, daily_path, schema)
 
@@ -134,28 +116,31 @@ def revenue_stream_daily(spark: SparkSession, tables_dir: str, out_dir: str | No
 FLIGHT_REVENUE_SCHEMA = "flight_id bigint, revenue_cents decimal(38,6), deltas bigint"
 
 
+def streamed_flight_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Accrued revenue per flight over all batches that the delta stream has stored."""
+    schema = spark.createDataFrame([], FLIGHT_REVENUE_SCHEMA).schema
+    parts = read_batches(spark, os.path.join(out_dir, "flight_revenue"), schema)
+    return parts.groupBy("flight_id").agg(F.sum("revenue_cents").cast("decimal(38,6)").alias("revenue_cents"),
+                                          F.sum("deltas").alias("deltas"))
+
+
 def delta_stream_flight_revenue(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream revenue deltas into a per-flight accrued revenue table (upsert per flight)."""
+                                max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Stream revenue deltas into per-flight totals of each batch; return the accrued revenue per flight."""
     out_dir = out_dir or work_dir(spark, "delta-stream")
-    table = os.path.join(out_dir, "flight_revenue")
     deltas = Tables(spark, tables_dir).stream("revenue_deltas", max_files_per_trigger)
-    totals = deltas.groupBy("flight_id").agg(F.sum("revenue").alias("_dollars"), F.count(F.lit(1)).alias("deltas"))
-    schema = spark.createDataFrame([], FLIGHT_REVENUE_SCHEMA).schema
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select("flight_id",
-                               (F.col("_dollars").cast("decimal(28,6)") * F.lit(100).cast("decimal(3,0)"))
-                               .cast("decimal(38,6)").alias("revenue_cents"), "deltas")
-        old = spark.read.schema(schema).parquet(table) if path_exists(spark, table) else spark.createDataFrame([], schema)
-        merged = old.join(updated.select("flight_id"), "flight_id", "left_anti").unionByName(updated)
-        ensure_checkpoint_dir(spark)
-        merged.checkpoint(eager=True).write.mode("overwrite").parquet(table)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        dollars = F.sum("revenue").cast("decimal(28,6)")
+        totals = batch.groupBy("flight_id").agg(
+            (dollars * F.lit(100).cast("decimal(3,0)")).cast("decimal(38,6)").alias("revenue_cents"),
+            F.count(F.lit(1)).alias("deltas"))
+        store_batch(totals, os.path.join(out_dir, "flight_revenue"), batch_id)
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(upsert)
+    _run(deltas.writeStream.foreachBatch(add)
                .option("checkpointLocation", os.path.join(out_dir, "_progress"))
                .trigger(availableNow=True).start())
-    return spark.read.schema(schema).parquet(table) if path_exists(spark, table) else spark.createDataFrame([], schema)
+    return streamed_flight_revenue(spark, out_dir)
 
 
 __all__ = ["click_stream_ingest", "revenue_stream_daily", "delta_stream_flight_revenue", "SCHEMAS"]
