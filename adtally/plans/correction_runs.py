@@ -5,15 +5,18 @@ keyed by entry; every job reads the base journal plus that store, so a
 second run sees its own earlier postings and plans nothing for flights it
 already corrected.  Without ``dry_run=False`` nothing is written.
 
-When a job posts, its result is checkpointed first (to the cluster's shared
-checkpoint folder): the returned rows and the posted lines then come from the
-same snapshot, and an executor lost while writing does not re-plan the batch
-against a half-written journal.
+When a job posts, it first keeps what it decided beside the journal store, under
+its batch id.  A rerun of that batch, finished or stopped at any point, reads the
+same decisions back, posts the entries that are missing and writes the same
+reports and caps.  A new batch needs a new id.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
+from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +85,8 @@ class Ledger:
                                               F.lit(self.posted_at).cast("timestamp_ntz").alias("created_at"),
                                               F.lit(batch_id).alias("batch_id"))
         ensure_checkpoint_dir(self.spark)
-        new = new.checkpoint(eager=True)
+        # An entry's lines share a file, so a stop never publishes half an entry.
+        new = new.repartition("entry_key").checkpoint(eager=True)
         new.write.mode("append").partitionBy("batch_id").parquet(self.store)
 
 
@@ -91,6 +95,31 @@ def _checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class Batch:
+    """What a posting job decided, kept under its batch id next to the journal store."""
+
+    def __init__(self, lg: Ledger, batch_id: str | None, job: str):
+        if not lg.store:
+            raise ValueError("posting needs a journal_store path")
+        if not batch_id:
+            raise ValueError("posting needs a batch_id; a new batch needs a new one")
+        self.lg, self.batch_id = lg, batch_id
+        self.folder = os.path.join(lg.store.rstrip("/") + "-batches", quote(batch_id, safe=""), job)
+
+    def keep(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """The table stored under this name; made and stored by the first run that finishes it."""
+        path = os.path.join(self.folder, name)
+        if not path_exists(self.lg.spark, os.path.join(path, "_SUCCESS")):
+            make().write.mode("overwrite").parquet(path)
+        return self.lg.spark.read.parquet(path)
+
+    def post(self, lines: DataFrame, key_cols: list[str]) -> None:
+        """Post the balanced entries once; the others are reported in the batch's ``rejected`` table."""
+        keyed = E.entry_keys(lines, self.batch_id, key_cols)
+        self.keep("rejected", lambda: E.unbalanced_entries(keyed))
+        self.lg.append(keyed, self.batch_id)
+
+
 # --- shortfall grants -------------------------------------------------------
 
 def _grants(lg: Ledger) -> DataFrame:
@@ -106,21 +135,21 @@ def shortfall_grant_entries(spark: SparkSession, tables_dir: str, journal_store:
     return E.shortfall_grant_entries(_grants(lg), lg.t.ledger_accounts)
 
 
-def shortfall_grant_run(spark: SparkSession, tables_dir: str, batch_id: str = "shortfall-grant",
+def shortfall_grant_run(spark: SparkSession, tables_dir: str, batch_id: str | None = None,
                         dry_run: bool = True, journal_store: str | None = None,
                         report_path: str | None = None) -> DataFrame:
     """Grant every flight its shortfall through its organization and post the lines once per batch."""
     lg = Ledger(spark, tables_dir, journal_store)
-    grants = _grants(lg)
-    entries = E.shortfall_grant_entries(grants, lg.t.ledger_accounts)
     if dry_run:
-        return entries
-    entries = _checkpoint(spark, entries)
+        return E.shortfall_grant_entries(_grants(lg), lg.t.ledger_accounts)
+    batch = Batch(lg, batch_id, "shortfall-grant")
+    grants = batch.keep("grants", lambda: _grants(lg))
+    entries = batch.keep("entries", lambda: E.shortfall_grant_entries(grants, lg.t.ledger_accounts))
     if report_path:
         write_csv_report(grants.join(entries.where(F.col("step") == 1).select("flight_id").distinct(),
                                      "flight_id", "left_semi"), report_path, sep="|")
     good = entries.where(F.col("error").isNull()).withColumn("description", F.lit(E.GRANT_TEXT))
-    lg.append(E.entry_keys(good, batch_id, ["flight_id", "step"]), batch_id)
+    batch.post(good, ["flight_id", "step"])
     return entries
 
 
@@ -152,21 +181,28 @@ def cap_correction_audit(spark: SparkSession, tables_dir: str, excluded=(), jour
     return _audit(lg, plan, E.cap_correction_entries(plan, lg.t.ledger_accounts))
 
 
-def post_entries(spark: SparkSession, tables_dir: str, batch_id: str = "cap-correction", dry_run: bool = True,
+def post_entries(spark: SparkSession, tables_dir: str, batch_id: str | None = None, dry_run: bool = True,
                  excluded=(), journal_store: str | None = None) -> DataFrame:
     """The journal with the cap-correction batch added (as a dry run unless told otherwise)."""
     lg = Ledger(spark, tables_dir, journal_store)
-    keyed = E.entry_keys(E.cap_correction_entries(_plan(lg, excluded), lg.t.ledger_accounts), batch_id,
-                         ["flight_id", "step"])
+    key_cols = ["flight_id", "step"]
     posted = lg.posted().select(*E.JOURNAL_STORE_COLUMNS)
     if dry_run:
-        return E.post_entries(lg.t.journal_lines, posted, keyed)
-    keyed = _checkpoint(spark, keyed)
-    result = _checkpoint(spark, E.post_entries(lg.t.journal_lines, posted, keyed))
-    lg.append(keyed, batch_id)
+        entries = E.cap_correction_entries(_plan(lg, excluded), lg.t.ledger_accounts)
+        return E.post_entries(lg.t.journal_lines, posted, E.entry_keys(entries, batch_id or "cap-correction", key_cols))
+    batch = Batch(lg, batch_id, "cap-correction")
+    _, entries = _cap_batch(batch, excluded)
+    result = _checkpoint(spark, E.post_entries(lg.t.journal_lines, posted, E.entry_keys(entries, batch_id, key_cols)))
+    batch.post(entries, key_cols)
     return result
 
 
+def _cap_batch(batch: Batch, excluded) -> tuple[DataFrame, DataFrame]:
+    """Plan and entries of a cap correction batch, as its first run decided them."""
+    plan = batch.keep("plan", lambda: _plan(batch.lg, excluded))
+    return plan, batch.keep("entries", lambda: E.cap_correction_entries(plan, batch.lg.t.ledger_accounts))
+
+
 def cap_correction_failures(plan: DataFrame, accounts: DataFrame) -> DataFrame:
     """Planned flights that cannot be corrected: no cash account, or no house correction account."""
     fc = E.owner_accounts(accounts, "flight", "cash", "flight_id", "_fc")
@@ -177,24 +213,26 @@ def cap_correction_failures(plan: DataFrame, accounts: DataFrame) -> DataFrame:
     return j.select("flight_id", "external_id", reason.alias("error")).where(F.col("error").isNotNull())
 
 
-def cap_correction_run(spark: SparkSession, tables_dir: str, excluded=(), batch_id: str = "cap-correction",
+def cap_correction_run(spark: SparkSession, tables_dir: str, excluded=(), batch_id: str | None = None,
                        dry_run: bool = True, journal_store: str | None = None, caps_path: str | None = None,
                        failures_path: str | None = None, posted_at=None) -> DataFrame:
-    """Plan, post and audit lifetime-cap corrections for all flights, and publish the new caps."""
+    """Plan, post and audit lifetime-cap corrections for all flights, and publish the new caps.
+
+    The caps go to ``caps_path``, or to the ``caps`` table in the batch's folder beside the journal store.
+    """
     lg = Ledger(spark, tables_dir, journal_store, posted_at)
-    plan = _plan(lg, excluded)
-    entries = E.cap_correction_entries(plan, lg.t.ledger_accounts)
     if dry_run:
-        return _audit(lg, plan, entries)
-    plan = _checkpoint(spark, plan)
-    entries = _checkpoint(spark, E.cap_correction_entries(plan, lg.t.ledger_accounts))
-    audit = _checkpoint(spark, _audit(lg, plan, entries))
+        plan = _plan(lg, excluded)
+        return _audit(lg, plan, E.cap_correction_entries(plan, lg.t.ledger_accounts))
+    batch = Batch(lg, batch_id, "cap-correction")
+    plan, entries = _cap_batch(batch, excluded)
+    audit = batch.keep("audit", lambda: _audit(lg, plan, entries))
     if failures_path:
         cap_correction_failures(plan, lg.t.ledger_accounts).write.mode("overwrite").parquet(failures_path)
-    lg.append(E.entry_keys(entries, batch_id, ["flight_id", "step"]), batch_id)
-    if caps_path:
-        fixed = plan.join(entries.select("flight_id").distinct(), "flight_id", "left_semi")
-        fixed.select("external_id", "new_cap_cents").write.mode("overwrite").parquet(caps_path)
+    batch.post(entries, ["flight_id", "step"])
+    fixed = plan.join(entries.select("flight_id").distinct(), "flight_id", "left_semi")
+    (fixed.select("external_id", "new_cap_cents")
+          .write.mode("overwrite").parquet(caps_path or os.path.join(batch.folder, "caps")))
     return audit
 
 
@@ -220,7 +258,7 @@ DEFUND_COLUMNS = ["owner_type", "owner_id", "region_id", "fund", "balance", "deb
                   "amount", "error"]
 
 
-def defund_run(spark: SparkSession, tables_dir: str, region_ids=DEFAULT_REGION_IDS, batch_id: str = "defund",
+def defund_run(spark: SparkSession, tables_dir: str, region_ids=DEFAULT_REGION_IDS, batch_id: str | None = None,
                dry_run: bool = True, journal_store: str | None = None, report_path: str | None = None) -> DataFrame:
     """Return campaign and organization funds in the regions to the house, and post the entries once."""
     lg = Ledger(spark, tables_dir, journal_store)
@@ -233,9 +271,10 @@ def defund_run(spark: SparkSession, tables_dir: str, region_ids=DEFAULT_REGION_I
                                          *DEFUND_COLUMNS[2:])))
     if dry_run:
         return rows
-    rows = _checkpoint(spark, rows)
+    batch, planned = Batch(lg, batch_id, "defund"), rows
+    rows = batch.keep("rows", lambda: planned)
     if report_path:
         write_csv_report(rows, report_path, header=True)
     lines = E.defund_lines(rows, ["owner_type", "owner_id"])
-    lg.append(E.entry_keys(lines, batch_id, ["owner_type", "owner_id", "fund"]), batch_id)
+    batch.post(lines, ["owner_type", "owner_id", "fund"])
     return rows

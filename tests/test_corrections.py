@@ -3,6 +3,7 @@
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -63,11 +64,39 @@ def test_posting_twice_adds_nothing(spark, scratch):
     n = spark.read.parquet(store).count()
     assert n == first.where("error IS NULL").count() > 0
     runs.shortfall_grant_run(spark, d, batch_id="b1", dry_run=False, journal_store=store)
-    assert spark.read.parquet(store).count() >= n
+    assert spark.read.parquet(store).count() == n
     keys = spark.read.parquet(store).groupBy("entry_key", "side").count().where("count > 1")
     assert keys.count() == 0
 
 
+def test_cap_run_stopped_after_posting_and_run_again_leaves_one_journal_and_the_same_caps(spark, scratch, monkeypatch):
+    d = os.path.join(data_root(), "sf0.001")
+    store, caps = os.path.join(scratch, "journal"), os.path.join(scratch, "caps")
+    args = dict(batch_id="2024-03", dry_run=False, journal_store=store, caps_path=caps)
+    append = runs.Ledger.append
+
+    def stopped(self, keyed, batch_id):
+        append(self, keyed, batch_id)
+        raise RuntimeError("stopped by the test")
+    with monkeypatch.context() as m:
+        m.setattr(runs.Ledger, "append", stopped)
+        with pytest.raises(RuntimeError, match="stopped by the test"):
+            runs.cap_correction_run(spark, d, **args)
+    seen = []
+    for _ in range(2):
+        audit = runs.cap_correction_run(spark, d, **args)
+        seen.append([sorted(map(str, x.collect())) for x in (audit, spark.read.parquet(caps), spark.read.parquet(store))])
+    assert seen[0] == seen[1]
+    assert len(seen[0][0]) == len(seen[0][1]) > 0
+
+
+def test_posting_needs_a_batch_id(spark, scratch):
+    d = os.path.join(data_root(), "sf0.001")
+    for run in (runs.cap_correction_run, runs.post_entries, runs.shortfall_grant_run, runs.defund_run):
+        with pytest.raises(ValueError, match="batch_id"):
+            run(spark, d, dry_run=False, journal_store=os.path.join(scratch, "journal"))
+
+
 def test_cap_run_then_rerun_plans_nothing_for_corrected_flights(spark, scratch):
     d = os.path.join(data_root(), "sf0.001")
     store = os.path.join(scratch, "journal")
