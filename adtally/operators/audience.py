@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.json_text import number, whole_json
+
 from ..functions.money import half_up_share
 
 # Root categories an audience report singles out; all others are "Other".
@@ -31,8 +33,13 @@ def _int_of(text: Column) -> Column:
 
 
 def _elements(text: Column) -> Column:
-    """Array of affinity elements, or NULL unless the text is a non-empty JSON array."""
-    return F.when(F.json_array_length(text) > 0, F.from_json(text, _AFFINITY))
+    """Array of affinity elements, or NULL unless the text is a JSON array.
+
+    An element that is not an object voids an array of objects, so such mixed
+    arrays are read again element by element.
+    """
+    mixed = F.transform(whole_json(text, T.ArrayType(T.StringType())), lambda e: F.from_json(e, _AFFINITY.elementType))
+    return F.coalesce(whole_json(text, _AFFINITY), mixed)
 
 
 def affinity_explode(exposures: DataFrame) -> DataFrame:
@@ -42,7 +49,7 @@ def affinity_explode(exposures: DataFrame) -> DataFrame:
     return e.select("date_key", "advertiser_id", "flight_id", "user_id",
                     (F.col("pos") + 1).cast("int").alias("position"),
                     _int_of(F.col("el.value")).alias("category_id"),
-                    F.col("el.percent").try_cast("double").alias("percent"))
+                    number(F.col("el.percent"), "double").alias("percent"))
 
 
 def category_impressions(exposures: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.json_text import number, whole_json
+
 # User agents of the synthetic monitors that probe the pixel endpoint.
 DEFAULT_BOT_AGENTS = ("Acme Uptime Synthetic Probe", "Acme Browser Regression Suite")
 # URL prefix of a click pixel, and the URL-encoded base64 padding character.
@@ -112,15 +114,14 @@ def _int_of(text: Column) -> Column:
 
 def _spend(text: Column, as_type: str) -> Column:
     """0 when missing, NULL or empty; the number when numeric; else NULL."""
-    number = F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"), text.try_cast(as_type))
-    return F.when(text.isNull() | (text == ""), F.lit(0).cast(as_type)).otherwise(number)
+    return F.when(text.isNull() | (text == ""), F.lit(0).cast(as_type)).otherwise(number(text, as_type))
 
 
 def session_clicks(decoded: DataFrame) -> DataFrame:
     """Typed click rows from decoded payloads; non-JSON payloads keep a row with NULL ids."""
     # Parsed once per row: behind a one-element explode, neither pushed-down key
     # filters nor Spark's per-field JSON pruning can split it into one parse per field.
-    p = decoded.select("*", F.explode(F.array(F.from_json("payload", PAYLOAD_SCHEMA))).alias("j"))
+    p = decoded.select("*", F.explode(F.array(whole_json(F.col("payload"), PAYLOAD_SCHEMA))).alias("j"))
     j = F.col("j")
     return p.select(
         j.uuid.alias("session_id"), j.flight_id.alias("flight_id"), j.campaign_id.alias("campaign_id"),
