@@ -34,6 +34,15 @@ def _add_nullable(a: Column, b: Column) -> Column:
         F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
 
 
+def _micros(df: DataFrame, ts: str) -> Column:
+    """Microseconds since 1970 of a time; one without a zone is taken as written, whatever the session's zone."""
+    t = F.col(ts)
+    if not isinstance(df.schema[ts].dataType, T.TimestampNTZType):
+        return F.unix_micros(t.cast("timestamp"))
+    seconds = F.unix_date(F.to_date(t)).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
 def running_totals(df: DataFrame, keys: list[str], ts: str, values: list[str], *,
                    inclusive: bool = True, bucket: str = "hour",
                    suffix: str | None = None, strict_values: list[str] = ()) -> DataFrame:
@@ -52,9 +61,8 @@ def running_totals(df: DataFrame, keys: list[str], ts: str, values: list[str], *
     frame_end = {v: (0 if inclusive else -1) for v in values}
     frame_end.update({v: -1 for v in strict_values})
     values = list(values) + strict_values
-    micros = F.unix_micros(F.col(ts).cast("timestamp"))
-    tl = df.withColumn("_bucket", F.date_trunc(bucket, F.col(ts).cast("timestamp"))) \
-           .withColumn("_micros", micros)
+    tl = df.withColumn("_micros", _micros(df, ts))
+    tl = tl.withColumn("_bucket", F.date_trunc(bucket, F.timestamp_micros("_micros")))
     w_in = {end: (Window.partitionBy(*keys, "_bucket").orderBy("_micros")
                   .rangeBetween(Window.unboundedPreceding, end)) for end in (0, -1)}
     acc = {v: _acc_type(df.schema[v].dataType) for v in values}
