@@ -141,22 +141,27 @@ def expected_vs_actual_cap(flights: DataFrame, postings: DataFrame) -> DataFrame
     return j.select("flight_id", expected.alias("expected_cap"), "lifetime_cap", "stored_revenue")
 
 
+def report_cutoff(as_of) -> dt.datetime:
+    """Start of the day before a report's date."""
+    return dt.datetime.combine(dt.date.fromisoformat(str(as_of)[:10]) - dt.timedelta(days=1), dt.time())
+
+
 def corrected_campaign_balance(flights: DataFrame, campaigns: DataFrame, postings: DataFrame,
                                accounts: DataFrame, balances: DataFrame, reported: DataFrame,
                                as_of) -> DataFrame:
     """Corrected budget minus the ad server's reported revenue per campaign, beside ledger balances.
 
     The corrected budget (``adjusted_budget`` on the ``corrected`` basis) counts
-    lines created before the start of the day before ``as_of``.  ``reported``
-    holds (campaign_external_id, reported_cents).  corrected = max(0, budget -
+    lines created before the cut-off, the start of the day before ``as_of``; the
+    cut-off balances include that day's business date.  ``reported`` holds
+    (campaign_external_id, reported_cents) up to the cut-off.  corrected = max(0, budget -
     reported), NULL when the campaign is not in the report.  The ledger total
     adds the cut-off cash balance to the current promo balance.
     """
-    as_of_date = as_of.date() if isinstance(as_of, dt.datetime) else dt.date.fromisoformat(str(as_of)[:10])
-    cutoff = dt.datetime.combine(as_of_date - dt.timedelta(days=1), dt.time())
+    cutoff = report_cutoff(as_of)
     budget = adjusted_budget(postings, accounts, flights, "corrected", cutoff) \
         .groupBy("flight_id").pivot("fund", ["cash", "promo"]).agg(F.first("budget_cents"))
-    cut_bal = account_balances(postings, accounts, flights, to_date=cutoff.date() - dt.timedelta(days=1)) \
+    cut_bal = account_balances(postings, accounts, flights, to_date=cutoff.date()) \
         .where(F.col("owner_type") == "flight") \
         .select(F.col("owner_id").alias("flight_id"), F.col("available_cash").alias("cutoff_cash"),
                 F.col("available_promo").alias("cutoff_promo"))
@@ -268,9 +273,9 @@ def overage_vs_reported(flights: DataFrame, postings: DataFrame, deltas: DataFra
                     rep.alias("reported_spend"), (F.col("spend") - rep).alias("spend_difference"))
 
 
-def reported_campaign_revenue(revenue_daily: DataFrame) -> DataFrame:
-    """Revenue the ad server reports per campaign, in whole cents (truncated), keyed by external id."""
-    return (revenue_daily.groupBy(F.col("campaign_id").try_cast("long").alias("campaign_external_id"))
+def reported_campaign_revenue(revenue_daily: DataFrame, before) -> DataFrame:
+    """Revenue of the days before a date that the ad server reports per campaign, in whole cents (truncated)."""
+    return (revenue_daily.where(F.col("date_key") < str(before)[:10]).groupBy(F.col("campaign_id").try_cast("long").alias("campaign_external_id"))
                          .agg(F.sum(F.col("revenue").cast("decimal(30,12)")).alias("_d"))
                          .where(F.col("campaign_external_id").isNotNull())
                          .select("campaign_external_id",

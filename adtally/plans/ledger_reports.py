@@ -138,7 +138,7 @@ def corrected_campaign_balance(spark: SparkSession, tables_dir: str, as_of=DEFAU
     """Corrected budget less the revenue the ad server reports per campaign, beside ledger balances."""
     t = Tables(spark, tables_dir)
     p = postings(t)
-    reported = R.reported_campaign_revenue(_server_revenue_daily(spark, tables_dir))
+    reported = R.reported_campaign_revenue(_server_revenue_daily(spark, tables_dir), R.report_cutoff(as_of))
     return R.corrected_campaign_balance(t.flights, t.campaigns, p, t.ledger_accounts,
                                         L.account_balances(p, t.ledger_accounts, t.flights), reported, as_of)
 
