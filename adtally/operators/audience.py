@@ -204,3 +204,24 @@ def audience_reach_approx(exposures: DataFrame, lg_k: int = 14) -> DataFrame:
            .where(F.col("category_id").isNotNull())
     return (ex.groupBy("advertiser_id", "category_id")
               .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_id"), lg_k)).cast("double").alias("users")))
+
+
+def category_response(exposures: DataFrame, tree: DataFrame, clicks: DataFrame, served: DataFrame) -> DataFrame:
+    """Users exposed and users who clicked, per advertiser and category of the users' interests.
+
+    A user counts once, and has clicked if any click of theirs, on any day, was
+    on a flight of the advertiser.
+    """
+    users = (affinity_explode(exposures).where(F.col("category_id").isNotNull() & F.col("user_id").isNotNull())
+             .select("advertiser_id", "category_id", "user_id").distinct())
+    owners = served.select("flight_id", F.col("advertiser_id").alias("_advertiser")).distinct()
+    clicked = (clicks.where(F.col("user_id").isNotNull()).select("flight_id", F.col("user_id").alias("_user")).distinct()
+               .join(owners, "flight_id").select("_advertiser", "_user").distinct())
+    j = users.join(clicked, (F.col("advertiser_id").cast("string") == F.col("_advertiser"))
+                   & (F.col("user_id").cast("string") == F.col("_user")), "left")
+    counts = j.groupBy("advertiser_id", "category_id").agg(
+        F.count(F.lit(1)).alias("users"), F.count("_user").alias("clickers"))
+    names = tree.select("category_id", F.col("name").alias("category_name"))
+    return counts.join(names, "category_id", "left").select(
+        "advertiser_id", "category_id", "category_name", "users", "clickers",
+        (F.col("clickers") / F.col("users")).alias("response_rate"))

@@ -349,3 +349,33 @@ def decode_losses(pixels: DataFrame, dates=None, bot_agents=DEFAULT_BOT_AGENTS)
     return j.select("date_key", F.inline(F.array(
         F.struct(F.lit("proxy_retry").alias("reason"), (F.col("_h") - F.col("_d")).alias("hits")),
         F.struct(F.lit("undecodable").alias("reason"), F.col("undecodable").alias("hits")))))
+
+
+def click_refunds(log: DataFrame, served: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
+    """Billed clicks and revenue per day and flight with and without the burst cap, and the refund due.
+
+    Of a burst only the ``cap`` clicks with the smallest ids are billed; clicks
+    without a session or zone are no burst.  Whether a click is billable depends
+    on its day, flight and campaign alone, so it is settled after aggregation.
+    """
+    group = ["date_key", "flight_id", "campaign_id"]
+    in_burst = F.col("session_id").isNotNull() & F.col("zone_id").isNotNull()
+    burst = Window.partitionBy("date_key", "session_id", "flight_id", "creative_id", "zone_id").orderBy("click_id")
+    capped = (log.where(in_burst).withColumn("_n", F.row_number().over(burst)).where(F.col("_n") <= cap)
+              .drop("_n").unionByName(log.where(~in_burst)))
+    spend = F.coalesce("click_spend", F.lit(0.0))
+    rows = (log.select(*group, spend.alias("_before"), F.lit(None).cast("double").alias("_after"))
+            .unionByName(capped.select(*group, F.lit(None).cast("double").alias("_before"), spend.alias("_after"))))
+    sums = rows.groupBy(*group).agg(
+        F.count("_before").alias("clicks_before"), F.count("_after").alias("clicks_after"),
+        F.coalesce(F.sum("_before"), F.lit(0.0)).alias("_before"),
+        F.coalesce(F.sum("_after"), F.lit(0.0)).alias("_after"))
+    per_click = served.where(F.col("rate_type_id") == "2").select("flight_id", "campaign_id", "start_date", "end_date")
+    s, f = sums.alias("s"), per_click.alias("f")
+    billable = s.join(f, (F.col("s.flight_id") == F.col("f.flight_id"))
+                      & (F.col("s.campaign_id") == F.col("f.campaign_id"))
+                      & (F.col("f.start_date") <= F.col("s.date_key"))
+                      & (F.col("s.date_key") <= F.col("f.end_date")), "left_semi")
+    return billable.select(*group, "clicks_before", "clicks_after", F.round("_before", 6).alias("revenue_before"),
+                           F.round("_after", 6).alias("revenue_after"),
+                           F.round(F.col("_before") - F.col("_after"), 6).alias("refund"))

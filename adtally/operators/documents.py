@@ -66,16 +66,18 @@ def instant_count_revenue(documents: DataFrame) -> DataFrame:
 def flatten_ad_requests(requests: DataFrame) -> DataFrame:
     """One row per placement and zone of each ad request.
 
-    ``key:value`` keywords become a map of values and bare keywords a sorted
-    list of flags (the set of keys is open, so it is a map, not columns).
+    ``key:value`` keywords, split at the first colon, become a map from key to
+    its values and bare keywords a sorted list of flags (the set of keys is
+    open, so it is a map, not columns).
     """
     d = requests.select("doc_id", F.from_json("body", REQUEST_SCHEMA).alias("r"))
     kws = F.coalesce(F.col("r.keywords"), F.array().cast("array<string>"))
     pairs = F.filter(kws, lambda k: k.contains(":"))
     flags = F.array_sort(F.array_distinct(F.filter(kws, lambda k: ~k.contains(":"))))
-    values = F.map_from_entries(F.transform(pairs, lambda k: F.struct(
-        F.split_part(k, F.lit(":"), F.lit(1)).alias("key"),
-        F.substring_index(k, ":", -1).alias("value"))))
+    key = lambda k: F.substring_index(k, ":", 1)
+    keys = F.array_distinct(F.transform(pairs, key))
+    values = F.map_from_arrays(keys, F.transform(keys, lambda name: F.transform(
+        F.filter(pairs, lambda k: key(k) == name), lambda k: F.substring(k, F.length(name) + 2, F.length(k)))))
     d = d.select("doc_id", F.posexplode("r.placements").alias("placement", "p"),
                  values.alias("keyword_values"), flags.alias("keyword_flags"))
     d = d.select("doc_id", "placement", "p", "keyword_values", "keyword_flags",

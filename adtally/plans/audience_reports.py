@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import audience as A
+from ..operators.clicks import session_clicks_from_log
 from ..sources.tables import Tables
 
 
@@ -93,3 +94,10 @@ def category_insights(spark: SparkSession, tables_dir: str, focus_ids=A.DEFAULT_
 
 def audience_reach_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.audience_reach_approx(Tables(spark, tables_dir).audience_exposures)
+
+
+def category_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which categories' users click, per advertiser."""
+    t = Tables(spark, tables_dir)
+    return A.category_response(t.audience_exposures, t.category_tree, session_clicks_from_log(t.pixel_hits),
+                               t.served_flights)

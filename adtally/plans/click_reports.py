@@ -83,3 +83,9 @@ def custom_daily_report(spark: SparkSession, tables_dir: str, dates=None, cap: i
 
 def daily_sessions_approx(spark: SparkSession, tables_dir: str, dates=None) -> DataFrame:
     return C.daily_sessions_approx(sessions(Tables(spark, tables_dir), dates))
+
+
+def click_refund_report(spark: SparkSession, tables_dir: str, cap: int = C.DEFAULT_CAP) -> DataFrame:
+    """What click bursts overcharged per day and flight."""
+    t = Tables(spark, tables_dir)
+    return C.click_refunds(t.click_log, t.served_flights, cap)

@@ -60,6 +60,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "audience_exposures": _s(("date_key", T.StringType()), ("advertiser_id", T.LongType()),
                              ("flight_id", T.LongType()), ("user_id", T.LongType()),
                              ("categories", T.StringType())),
+    "click_log": _s(("click_id", T.LongType()), ("date_key", T.StringType()), ("session_id", T.StringType()),
+                    ("flight_id", T.StringType()), ("campaign_id", T.StringType()), ("creative_id", T.StringType()),
+                    ("zone_id", T.IntegerType()), ("click_spend", T.DoubleType())),
+    "server_documents": _s(("document_id", T.LongType()), ("kind", T.StringType()), ("date_key", T.StringType()),
+                           ("taken_at", TS), ("start_date", T.DateType()), ("end_date", T.DateType()),
+                           ("body", T.StringType()), ("response", T.StringType())),
     "category_tree": _s(("category_id", T.IntegerType()), ("name", T.StringType()), ("parent_id", T.IntegerType())),
     # Geography.  A ring lists a polygon's vertices in order (x longitude,
     # y latitude) and closes from its last vertex back to its first.
