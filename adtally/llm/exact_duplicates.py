@@ -16,8 +16,8 @@ BLOCK_BYTES = 16_384
 
 
 def _name(rows: DataFrame, content: list[str]) -> DataFrame:
-    """Distinct values of ``content`` with a name of their own: the number of one row that holds them."""
-    return rows.select(*content, F.monotonically_increasing_id().alias("name")).groupBy(*content).agg(F.min("name").alias("name"))
+    """Distinct values of ``content`` with a name of their own: the smallest ``id`` of the rows that hold them."""
+    return rows.groupBy(*content).agg(F.min("id").alias("name"))
 
 
 def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -32,17 +32,19 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     blocks = (docs.select("doc_id", data.alias("data")).withColumn("last", last)
               .withColumn("row", F.monotonically_increasing_id()).withColumn("sha", F.sha2("data", 256))
               .withColumn("at", F.explode(F.sequence(F.lit(0), "last")))
-              .withColumn("block", F.expr(f"substring(data, at * {block_bytes} + 1, {block_bytes})")).drop("data"))
+              .withColumn("block", F.expr(f"substring(data, at * {block_bytes} + 1, {block_bytes})")).drop("data")
+              .withColumn("id", F.monotonically_increasing_id()))
     named = stored(blocks.join(_name(blocks, ["block"]), "block").drop("block"), "named-blocks")
 
     rows = named.where("at = 0").select("row", "doc_id", "sha", "last", "name")
-    parts = named.where("last > 0").select("row", "at", "name")
+    # A pair takes the id of its left block.  Numbering shuffled rows anew could name two pairs alike when a lost task reruns.
+    parts = named.where("last > 0").select("row", "at", "id", "name")
     longest = named.agg(F.max("last")).first()[0] or 0
     for _ in range(longest.bit_length()):
         right = F.coalesce(F.max(F.when(F.col("at") % 2 == 1, F.col("name"))), F.lit(-1))
         pairs = (parts.groupBy("row", F.expr("at div 2").alias("half"))
-                 .agg(F.max(F.when(F.col("at") % 2 == 0, F.col("name"))).alias("left"), right.alias("right")))
-        parts = stored(pairs.join(_name(pairs, ["left", "right"]), ["left", "right"]).select("row", F.col("half").alias("at"), "name"), "named-pairs")
+                 .agg(F.max(F.when(F.col("at") % 2 == 0, F.col("name"))).alias("left"), right.alias("right"), F.min("id").alias("id")))
+        parts = stored(pairs.join(_name(pairs, ["left", "right"]), ["left", "right"]).select("row", F.col("half").alias("at"), "id", "name"), "named-pairs")
     rows = rows.join(parts.select("row", F.col("name").alias("whole")), "row", "left").withColumn("name", F.coalesce("whole", "name")).drop("whole")
 
     groups = rows.groupBy("last", "name").agg(F.max(F.struct("doc_id", "row")).alias("top"), F.count("*").alias("group_size"))
