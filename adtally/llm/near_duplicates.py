@@ -157,5 +157,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     A doc_id stays once, also if it repeats; rows without one all stay.
     """
     found = near_duplicates(docs, shingle_words, percent).where("not kept").select("doc_id").distinct()
-    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return docs.join(found, "doc_id", "left_anti").withColumn("_alone", alone).dropDuplicates(["doc_id", "_alone"]).select(docs.columns)
+    named = docs.where("doc_id is not null").join(found, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.select(docs.columns).union(docs.where("doc_id is null"))
