@@ -1,9 +1,8 @@
-"""Benchmark decontamination: rare word runs as seeds, then local alignment.
+"""Benchmark decontamination: shared word runs as seeds, then local alignment.
 
-A seed is a run of a few words of a test item.  How many documents hold each seed is counted over the whole corpus, and
-an item keeps the seeds that are rare beside its others, so that runs of common words start no comparisons while an item
-that leaked into very many documents keeps all of its own.  Where a document holds a seed, the item is aligned with
-the words around it (Smith-Waterman), which also scores edited copies.
+A seed is a run of a few words of a test item.  Wherever a document holds one, however common it is, the item is aligned
+with the words around it (Smith-Waterman), which also scores edited copies.  Places whose words have too little in common
+with the item to reach the wanted score are passed over, so runs of common words cost little.
 """
 
 from __future__ import annotations
@@ -21,6 +20,8 @@ from adtally.llm.text_bytes import Chunk, Words, chunks, mix, word_hashes, words
 SEED_WORDS = 3
 #: Test items that one pass over the documents looks for; bounds what each task holds.
 BLOCK_ITEMS = 5_000
+#: Size of the table that says which words an item may hold; a power of two.
+WORD_SLOTS = 1_024
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -32,9 +33,6 @@ class Seeds:
     item: np.ndarray
     place: np.ndarray
 
-    def only(self, keep: np.ndarray) -> Seeds:
-        return Seeds(self.hash[keep], self.item[keep], self.place[keep])
-
 
 def _runs(hashes: np.ndarray) -> np.ndarray:
     """Hash of each run of SEED_WORDS words."""
@@ -46,9 +44,10 @@ def _runs(hashes: np.ndarray) -> np.ndarray:
 
 def item_seeds(items: list[np.ndarray]) -> Seeds:
     runs = [_runs(h) for h in items]
-    found = Seeds(np.concatenate([np.zeros(0, np.uint64), *runs]), np.repeat(np.arange(len(items)), [len(r) for r in runs]),
-                  np.concatenate([np.zeros(0, int), *(np.arange(len(r)) for r in runs)]))
-    return found.only(np.argsort(found.hash, kind="stable"))
+    found = (np.concatenate([np.zeros(0, np.uint64), *runs]), np.repeat(np.arange(len(items)), [len(r) for r in runs]),
+             np.concatenate([np.zeros(0, int), *(np.arange(len(r)) for r in runs)]))
+    order = np.argsort(found[0], kind="stable")
+    return Seeds(*(column[order] for column in found))
 
 
 def _hits(chunk: Chunk, found: Words, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,31 +59,6 @@ def _hits(chunk: Chunk, found: Words, wanted: np.ndarray) -> tuple[np.ndarray, n
     return plain, hit, runs[hit]
 
 
-def rare_seeds(docs: DataFrame, seeds: Seeds, times: int = 10) -> Seeds:
-    """Seeds in at most ``times`` as many documents as the lower quarter of their item's seeds, counted in all of ``docs``."""
-    wanted = np.unique(seeds.hash)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(wanted), np.int64)
-        for batch in batches:
-            for chunk in chunks(batch.column("text")):
-                found = words(chunk)
-                _, hit, runs = _hits(chunk, found, wanted)
-                once = np.unique(found.row[hit] * len(wanted) + np.searchsorted(wanted, runs))
-                totals += np.bincount(once % max(1, len(wanted)), minlength=len(wanted))
-        some = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(totals[some])], ["seed", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(len(wanted))
-    totals[counted["seed"].to_numpy()] = counted["n"].to_numpy()
-    each = totals[np.searchsorted(wanted, seeds.hash)]
-    usual = np.zeros(seeds.item.max(initial=-1) + 1)
-    for item in np.unique(seeds.item):
-        usual[item] = np.quantile(each[seeds.item == item], 0.25)
-    return seeds.only(each <= times * np.maximum(usual[seeds.item], 1))
-
-
 def align(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Best local alignment score of each row of word hashes with the same row of ``texts``; 0 pads and matches nothing."""
     steps = np.arange(texts.shape[1]) * GAP
@@ -115,8 +89,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
 
 
 def _leaks_of(docs: DataFrame, ids: np.ndarray, items: list[np.ndarray], least: float) -> DataFrame:
-    seeds = rare_seeds(docs, item_seeds(items))
+    seeds = item_seeds(items)
     wanted, sizes = np.unique(seeds.hash), np.array([len(i) for i in items], int)
+    slot = lambda hashes: (hashes % np.uint64(WORD_SLOTS)).astype(int)
+    holds = np.zeros((len(items), WORD_SLOTS), bool)
+    for i, hashes in enumerate(items):
+        holds[i, slot(hashes)] = True
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +107,9 @@ def _leaks_of(docs: DataFrame, ids: np.ndarray, items: list[np.ndarray], least:
                 # One comparison for all seeds that put the item at about the same place of a text.
                 slack = np.maximum(sizes[item] // 4, 4)
                 start = at - seeds.place[seed]
-                once = np.unique(np.column_stack([found.row[at], item, start // slack]), axis=0, return_index=True)[1]
+                pair, about = found.row[at] * len(items) + item, start // slack
+                once = np.lexsort((about, pair))
+                once = once[(np.diff(pair[once], prepend=-1) != 0) | (np.diff(about[once], prepend=0) != 0)]
                 once = once[np.argsort(sizes[item[once]], kind="stable")]
                 for some in np.array_split(once, -(-len(once) // 512)) if len(once) else []:
                     most = int(sizes[item[some]].max())
@@ -138,6 +118,10 @@ def _leaks_of(docs: DataFrame, ids: np.ndarray, items: list[np.ndarray], least:
                     row = found.row[at[some]]
                     inside = (places >= found.first[row][:, None]) & (places < found.first[row + 1][:, None])
                     texts = np.where(inside, plain[np.clip(places, 0, len(plain) - 1)], np.uint64(0))
+                    # A score is at most the share of the item's words that the place could match.
+                    common = (holds[item[some][:, None], slot(texts)] & inside).sum(1)
+                    likely = common / sizes[item[some]] >= least
+                    some, row, texts = some[likely], row[likely], texts[likely]
                     padded = np.zeros((len(some), most), np.uint64)
                     for k, i in enumerate(item[some]):
                         padded[k, : sizes[i]] = items[i]

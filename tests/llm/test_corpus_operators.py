@@ -147,6 +147,18 @@ def test_benchmark_leaks(spark):
     assert drop_leaks(docs, benchmark.limit(0)).count() == 5
 
 
+def test_benchmark_leaks_in_many_documents(spark):
+    from adtally.llm.decontaminate import find_leaks
+    rng = random.Random(5)
+    item, other = ([f"{name}{i}" for i in range(30)] for name in ("first", "second"))
+    edited = [w if i not in (7, 15, 23) else "changed" for i, w in enumerate(item)]
+    copies = [(i, f"{prose(rng, 20)} {' '.join(edited)}", "a") for i in range(40)]
+    quotes = [(i, f"{prose(rng, 20)} {' '.join(other[:21])} {prose(rng, 20)}", "a") for i in range(40, 80)]
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(other))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): round(r.score, 2) for r in find_leaks(frame(spark, [*copies, *quotes]), benchmark).collect()}
+    assert got == {(i, 7): 0.85 for i in range(40)} | {(i, 8): 0.7 for i in range(40, 80)}
+
+
 def test_held_out_accuracy(spark):
     from adtally.llm import queries
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
