@@ -1,7 +1,8 @@
 """Secrets in texts, told apart by who holds them, in DataFrame operations only.
 
 Patterns find candidates.  Over the whole corpus each candidate value is counted by distinct repositories and owners:
-one that many owners share is an example copied from documentation, one that a single owner holds looks live.
+one that several of both hold in texts of their own is an example copied from documentation, any other looks live.
+Copies of one text, edited ones included, count as one text, so that copying a document doesn't hide what it leaks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ PATTERNS = {
 }
 #: Long values without a telling context.  They count as found only if they mix letters and digits and have one owner.
 BARE = (r"[A-Za-z0-9+/_=-]{24,}", 0, 24)
+#: Two texts are copies if a band of min-hashes of their three-word runs agrees: at a similarity of 0.8 in 997 of 1,000
+#: cases, at 0.1 in 8.
+BANDS, BAND_VALUES = 8, 3
 
 
 def _spans(number: int, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -42,12 +46,30 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = 1) -> DataFrame:
+def _with_bands(found: DataFrame) -> DataFrame:
+    """Add ``bands``, the min-hash bands of each text that has candidates; null for the others."""
+    later = lambda k: F.slice("words", k, F.greatest(F.size("words"), F.lit(0)))
+    least = lambda k: F.array_min(F.transform("runs", lambda run: F.xxhash64(run, F.lit(k))))
+    bands = [F.xxhash64(F.lit(b), *[least(b * BAND_VALUES + k) for k in range(BAND_VALUES)]) for b in range(BANDS)]
+    return (found.withColumn("words", F.when(F.size("base") + F.size("bare") > 0, F.split(F.lower("text"), r"\s+")))
+            .withColumn("runs", F.transform(F.arrays_zip("words", later(2).alias("second"), later(3).alias("third")), lambda run: F.xxhash64(run)))
+            .withColumn("bands", F.when(F.col("runs").isNotNull(), F.array(*bands))).drop("words", "runs"))
+
+
+def _distinct_texts(candidates: DataFrame) -> DataFrame:
+    """value and texts: how many texts hold it, copies counted once.  A text counts if no earlier row shares a band with it."""
+    firsts = (candidates.select(F.col("span.value").alias("value"), "row", F.explode("bands").alias("band"))
+              .groupBy("value", "band").agg(F.min("row").alias("row")))
+    return firsts.groupBy("value", "row").agg(F.count("*").alias("n")).where(F.col("n") == BANDS).groupBy("value").agg(F.count("*").alias("texts"))
+
+
+def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = 1, max_repositories: int = 2) -> DataFrame:
     """Spans of likely secrets in every text; null counts as empty.
 
     Returns one row per row of ``docs``: doc_id, n_assign, n_access, n_hex, base (those spans as ``kind:start:end``, by
     start, comma-joined), spans (the same with the bare values that the ownership counts add) and n_live (spans whose
-    value no more than ``max_owners`` owners hold).  A null repository or owner counts as one of its own.
+    value is no example).  An example is held by more than ``max_owners`` owners and in more than ``max_repositories``
+    repositories, with as many texts that aren't copies of each other.  A null repository or owner counts as one of its own.
     """
     base = F.concat(*[_spans(i, kind, *p) for i, (kind, p) in enumerate(PATTERNS.items())])
     bare = F.filter(_spans(len(PATTERNS), "bare", *BARE),
@@ -55,14 +77,17 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     texts = docs.select("doc_id", F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"),
                         F.coalesce("text", F.lit("")).alias("text"))
     hashed = lambda spans: F.transform(spans, lambda s: s.withField("value", F.sha2(s["value"], 256)))
-    found = stored(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner",
-                                hashed(base).alias("base"), hashed(bare).alias("bare")), "candidates")
+    scanned = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", "text",
+                           hashed(base).alias("base"), hashed(bare).alias("bare"))
+    found = stored(_with_bands(scanned).drop("text"), "candidates")
 
-    candidates = found.select("row", "repository", "owner", F.explode(F.concat("base", "bare")).alias("span"))
+    candidates = found.select("row", "repository", "owner", "bands", F.explode(F.concat("base", "bare")).alias("span"))
     holders = candidates.groupBy(F.col("span.value").alias("value"), "repository", "owner").agg(F.lit(1).alias("one"))
     by_owner = holders.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     owners = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    live = (candidates.join(owners, F.col("span.value") == F.col("value")).where(F.col("owners") <= max_owners)
+    example = (F.least("owners", "texts") > max_owners) & (F.least("repositories", "texts") > max_repositories)
+    live_values = owners.join(_distinct_texts(candidates), "value").where(~example).select("value")
+    live = (candidates.drop("bands").join(live_values, F.col("span.value") == F.col("value"))
             .groupBy("row").agg(F.count("*").alias("n_live"), F.collect_list(F.when(F.col("span.kind") == "bare", F.col("span"))).alias("added")))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return (found.join(live, "row", "left")

@@ -92,14 +92,26 @@ def test_secrets(spark):
     from adtally.llm.secret_scan import scan_secrets
     value = "Ab1" * 9
     texts = [(0, 'é API_key = "abcdefgh12" password: short token=secret: zzzzzzzz', "a"), (1, "AKIA" + "Q" * 12 + " " + "0f" * 20, "b"),
-             (2, value, "a"), (3, "x" + "Zz9" * 9, "a"), (4, "x" + "Zz9" * 9, "b"), (5, None, None)]
+             (2, value, "a"), (3, "x" + "Zz9" * 9, "a"), (4, "see x" + "Zz9" * 9, "b"), (5, None, None),
+             (6, "or x" + "Zz9" * 9 + " instead", "c")]
     got = {r.doc_id: r for r in scan_secrets(frame(spark, texts)).collect()}
     patterns = {"assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
                 "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
     for i, t, _ in texts:
         spans = sorted((m.start(), k, m.end(), kind) for k, (kind, (p, g, n)) in enumerate(patterns.items()) for m in re.finditer(p, t or "") if len(m[g]) >= n)
         assert got[i].base == ",".join(f"{kind}:{a}:{b}" for a, _, b, kind in spans)
-    assert got[2].spans == "bare:0:27" and got[3].spans == got[4].spans == ""  # the value of two owners is an example
+    assert got[2].spans == "bare:0:27" and got[3].spans == got[4].spans == got[6].spans == ""  # the value of several owners is an example
+
+
+def test_copied_text_keeps_its_secret_live(spark):
+    from adtally.llm.secret_scan import scan_secrets
+    rng = random.Random(6)
+    leak, example = "Ab1" * 9, "Zz9" * 9  # made up
+    text = f"{prose(rng, 60)} {leak} {prose(rng, 60)}".split()
+    copies = [(i, " ".join("edited" if i % 2 and k == 5 * i else w for k, w in enumerate(text)), f"s{i}") for i in range(12)]
+    others = [(i, f"{prose(rng, 60)} {example} {prose(rng, 60)}", f"s{i}") for i in range(12, 24)]
+    got = {r.doc_id: r.n_live for r in scan_secrets(frame(spark, [*copies, *others])).collect()}
+    assert got == {i: int(i < 12) for i in range(24)}
 
 
 def test_source_mix(spark):
