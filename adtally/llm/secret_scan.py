@@ -72,13 +72,14 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     repositories, with as many texts that aren't copies of each other.  A null repository or owner counts as one of its own.
     """
     base = F.concat(*[_spans(i, kind, *p) for i, (kind, p) in enumerate(PATTERNS.items())])
-    bare = F.filter(_spans(len(PATTERNS), "bare", *BARE),
-                    lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z]"))
+    # What a pattern above has found already, with the name before it, isn't counted again.
+    known = lambda s: F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] >= s["end"]) & ((b["kind"] == "assign") | (b["start"] <= s["start"])))
+    bare = F.filter(_spans(len(PATTERNS), "bare", *BARE), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~known(s))
     texts = docs.select("doc_id", F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"),
                         F.coalesce("text", F.lit("")).alias("text"))
     hashed = lambda spans: F.transform(spans, lambda s: s.withField("value", F.sha2(s["value"], 256)))
-    scanned = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", "text",
-                           hashed(base).alias("base"), hashed(bare).alias("bare"))
+    scanned = (texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", "text", base.alias("base"))
+               .withColumn("bare", hashed(bare)).withColumn("base", hashed(F.col("base"))))
     found = stored(_with_bands(scanned).drop("text"), "candidates")
 
     candidates = found.select("row", "repository", "owner", "bands", F.explode(F.concat("base", "bare")).alias("span"))

@@ -103,6 +103,14 @@ def test_secrets(spark):
     assert got[2].spans == "bare:0:27" and got[3].spans == got[4].spans == got[6].spans == ""  # the value of several owners is an example
 
 
+def test_secrets_of_one_letter_case(spark):
+    from adtally.llm.secret_scan import scan_secrets
+    lower, upper = "k3y" * 9, "K3Y" * 9  # made up
+    texts = [(0, lower, "a"), (1, upper, "a"), (2, "0f" * 20, "a"), (3, f"my_token={lower}1", "a"), (4, "letters" * 9, "a")]
+    got = {r.doc_id: (r.spans, r.n_live) for r in scan_secrets(frame(spark, texts)).collect()}
+    assert got == {0: ("bare:0:27", 1), 1: ("bare:0:27", 1), 2: ("hex:0:40", 1), 3: ("assign:3:37", 1), 4: ("", 0)}
+
+
 def test_copied_text_keeps_its_secret_live(spark):
     from adtally.llm.secret_scan import scan_secrets
     rng = random.Random(6)
