@@ -28,6 +28,10 @@ SECOND_PERSON = ["you", "your", "you're", "u", "du", "dich", "dir", "dein", "ihr
 NEAR = 5  # words
 BEGINNINGS = (3, 4, 5, 6, 8)  # bytes
 LEXICON_SIZE = 2_000
+#: Labelled texts of each kind that a sample holds at least, if there are as many.
+LEAST_OF_KIND = 2_000
+#: With fewer texts of either kind, separate parts for lexicon, trees and calibration could lack that kind.
+LEAST_TO_PART = 40
 
 
 def _terms(chunk: Chunk, found: Words) -> list[np.ndarray]:
@@ -106,22 +110,33 @@ def features(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], keep: list
 def toxicity_scores(docs: DataFrame, labels: DataFrame, train: Column, keep: list[str], sample: int = 20_000) -> DataFrame:
     """Score every text; labels (doc_id, toxic) are learned from the rows of ``docs`` for which ``train`` holds.
 
-    A random sample of about ``sample`` labelled texts is learned from.  Returns row (a struct of the columns ``keep``) and
-    score (0 to 1) for each row of ``docs``; without labels of both kinds every score is 0.
+    A random sample of about ``sample`` labelled texts is learned from, with more of a rare kind, weighted accordingly.
+    Returns row (a struct of the columns ``keep``) and score (0 to 1) for each row of ``docs``.  With few texts of either
+    kind, lexicon and trees learn from all of them and the score is not calibrated; without labels of both kinds every
+    score is 0.
     """
     known = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).where(train))
-    part = min(1.0, sample / max(1, known.count()))
+    sizes = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    usual = min(1.0, sample / max(1, sum(sizes.values())))
+    share = {kind: min(1.0, max(usual, LEAST_OF_KIND / n)) for kind, n in sizes.items()}
+    of_kind = lambda values: F.when(F.col("toxic") == 1, F.lit(values.get(1, 1.0))).otherwise(F.lit(values.get(0, 1.0)))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("toxic")), F.lit(1_000_000))
-    chosen = stored(docs.select("doc_id", "text").join(known.where(draw < part * 1_000_000), "doc_id")
-                    .select("text", "toxic", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)).alias("part")), "labelled-texts")
-    lexicon = learn_lexicon(chosen.where("part < 2"))
-    learned = stored(features(chosen, lexicon, ["toxic", "part"]).select("row.toxic", "row.part", array_to_vector("features").alias("features")), "labelled-features")
-    if not len(lexicon[0]) or learned.where("part = 2").select("toxic").distinct().count() < 2 or learned.where("part = 3").isEmpty():
+    chosen = stored(docs.select("doc_id", "text").join(known.where(draw < of_kind(share) * 1_000_000), "doc_id")
+                    .select("text", "toxic", of_kind({kind: usual / s for kind, s in share.items()}).alias("weight"), F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)).alias("part")), "labelled-texts")
+    drawn = {r["toxic"]: r["n"] for r in chosen.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    if len(drawn) < 2:
         return docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.lit(0.0).alias("score"))
-    trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(learned.where("part = 2"))
+    parted = min(drawn.values()) >= LEAST_TO_PART
+    lexicon = learn_lexicon(chosen.where("part < 2") if parted else chosen)
+    learned = stored(features(chosen, lexicon, ["toxic", "weight", "part"]).select("row.*", array_to_vector("features").alias("features")), "labelled-features")
+    trees = (GBTClassifier(labelCol="toxic", weightCol="weight", maxIter=12, maxDepth=3, stepSize=0.3, seed=1)
+             .fit(learned.where("part = 2") if parted else learned))
     output = lambda rows: trees.transform(rows).withColumn("output", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
-    curve = IsotonicRegression(labelCol="toxic", featuresCol="output", predictionCol="score").fit(output(learned.where("part = 3")))
-    scored = curve.transform(output(features(docs, lexicon, keep).select("row", array_to_vector("features").alias("features"))))
+    scored = output(features(docs, lexicon, keep).select("row", array_to_vector("features").alias("features")))
+    if not parted:
+        return scored.select("row", F.col("output").alias("score"))
+    curve = IsotonicRegression(labelCol="toxic", weightCol="weight", featuresCol="output", predictionCol="score").fit(output(learned.where("part = 3")))
+    scored = curve.transform(scored)
     return scored.select("row", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
 
 

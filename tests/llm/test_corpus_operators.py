@@ -190,6 +190,14 @@ def test_held_out_accuracy(spark):
     assert langs.where("lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.97
 
 
+def test_toxicity_with_few_labels(spark):
+    from adtally.llm.toxicity import drop_toxic
+    rng = random.Random(7)
+    texts = [(i, prose(rng, 30) + (" you grumblewort" if i % 10 == 0 else ""), "a") for i in range(100)]  # made-up insult
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(60)], "doc_id long, toxic int")
+    assert sorted(r.doc_id for r in drop_toxic(frame(spark, texts), labels).collect()) == [i for i in range(100) if i % 10]
+
+
 def test_classifiers_without_labels(spark):
     from adtally.llm.language_id import languages
     from adtally.llm.quality import quality_scores
