@@ -154,8 +154,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns: one document of each near-duplicate group.
 
-    A doc_id stays once, also if it repeats; rows without one all stay.
+    Rows that repeat both doc_id and text stay once; different texts under one doc_id are documents of their own.  Rows
+    without a doc_id all stay.
     """
-    found = near_duplicates(docs, shingle_words, percent).where("not kept").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(found, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    named, own = docs.where("doc_id is not null"), "document number"
+    several = stored(named.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("x"), F.max(F.xxhash64("text")).alias("y"))
+                     .where("x != y").select("doc_id"), "repeated-ids")
+    if several.isEmpty():
+        numbered = named.withColumn(own, F.col("doc_id"))
+    else:
+        # Numbers above all usual ids, so that a document with an id of its own is the one that stays.
+        number = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+        numbered = (named.join(several.withColumn("several texts", F.lit(True)), "doc_id", "left")
+                    .withColumn(own, F.when(F.col("several texts"), number).otherwise(F.col("doc_id"))))
+    found = near_duplicates(numbered.select(F.col(own).alias("doc_id"), "text"), shingle_words, percent).where("not kept")
+    left = numbered.join(found.select(F.col("doc_id").alias(own)).distinct(), own, "left_anti").dropDuplicates([own])
+    return left.select(docs.columns).union(docs.where("doc_id is null"))

@@ -88,6 +88,14 @@ def test_near_duplicates(spark, rows):
     assert sorted(r.doc_id for r in left.collect()) == [i for i in sets if component[i] == i] and left.columns == frame(spark, rows).columns
 
 
+def test_near_duplicates_with_repeated_ids(spark):
+    from adtally.llm.near_duplicates import drop_near_duplicates
+    rng = random.Random(8)
+    one, two, three = (prose(rng, 40) for _ in range(3))
+    left = drop_near_duplicates(frame(spark, [(1, one, "a"), (1, two, "a"), (1, two, "a"), (2, three, "a"), (3, one, "a"), (1, None, "a")]))
+    assert sorted((r.doc_id, r.text or "") for r in left.collect()) == sorted([(1, ""), (1, two), (2, three), (3, one)])
+
+
 def test_secrets(spark):
     from adtally.llm.secret_scan import scan_secrets
     value = "Ab1" * 9
