@@ -34,29 +34,34 @@ class Seeds:
     place: np.ndarray
 
 
-def _runs(hashes: np.ndarray) -> np.ndarray:
-    """Hash of each run of SEED_WORDS words."""
-    out = np.zeros(max(0, len(hashes) - SEED_WORDS + 1), np.uint64)
-    for k in range(SEED_WORDS):
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` words."""
+    out = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
+    for k in range(size):
         out = mix(out + hashes[k: k + len(out)])
     return out
 
 
 def item_seeds(items: list[np.ndarray]) -> Seeds:
-    runs = [_runs(h) for h in items]
+    """The seeds of all items; one of fewer than SEED_WORDS words has a single seed, all its words."""
+    runs = [_runs(h, min(max(1, len(h)), SEED_WORDS)) for h in items]
     found = (np.concatenate([np.zeros(0, np.uint64), *runs]), np.repeat(np.arange(len(items)), [len(r) for r in runs]),
              np.concatenate([np.zeros(0, int), *(np.arange(len(r)) for r in runs)]))
     order = np.argsort(found[0], kind="stable")
     return Seeds(*(column[order] for column in found))
 
 
-def _hits(chunk: Chunk, found: Words, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Plain word hashes, and the words at which a run in ``wanted`` (sorted) starts, with its hash."""
+def _hits(chunk: Chunk, found: Words, wanted: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Plain word hashes, and the words at which a run of one of ``sizes`` in ``wanted`` (sorted) starts, with its hash."""
     plain = found.span_hash(*found.without_marks(chunk))
-    runs = _runs(plain)
-    at = np.minimum(np.searchsorted(wanted, runs), len(wanted) - 1) if len(wanted) else np.zeros(0, int)
-    hit = np.flatnonzero((wanted[at] == runs) & (found.row[: len(runs)] == found.row[SEED_WORDS - 1:])) if len(at) else at
-    return plain, hit, runs[hit]
+    hits, hashes = [np.zeros(0, int)], [np.zeros(0, np.uint64)]
+    for size in sizes:
+        runs = _runs(plain, size)
+        if len(runs):
+            at = np.minimum(np.searchsorted(wanted, runs), len(wanted) - 1)
+            hits.append(np.flatnonzero((wanted[at] == runs) & (found.row[: len(runs)] == found.row[size - 1:])))
+            hashes.append(runs[hits[-1]])
+    return plain, np.concatenate(hits), np.concatenate(hashes)
 
 
 def align(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -75,8 +80,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
     """Documents that hold a test item or an edited copy of one.
 
     ``benchmark`` has item_id and text.  Returns doc_id, item_id and score (the alignment's share of a perfect one, at
-    least ``least``), one row per document and item.  Null texts hold nothing; items of fewer than SEED_WORDS words are not
-    looked for.  The benchmark is worked through in blocks of BLOCK_ITEMS items, each against all documents.
+    least ``least``), one row per document and item.  Null texts hold nothing; items of fewer than SEED_WORDS words are
+    found only whole.  The benchmark is worked through in blocks of BLOCK_ITEMS items, each against all documents.
     """
     ordered = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
     blocks = max(1, -(-ordered.count() // BLOCK_ITEMS))
@@ -91,6 +96,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
 def _leaks_of(docs: DataFrame, ids: np.ndarray, items: list[np.ndarray], least: float) -> DataFrame:
     seeds = item_seeds(items)
     wanted, sizes = np.unique(seeds.hash), np.array([len(i) for i in items], int)
+    seed_sizes = sorted({min(len(i), SEED_WORDS) for i in items if len(i)})
     slot = lambda hashes: (hashes % np.uint64(WORD_SLOTS)).astype(int)
     holds = np.zeros((len(items), WORD_SLOTS), bool)
     for i, hashes in enumerate(items):
@@ -100,7 +106,7 @@ def _leaks_of(docs: DataFrame, ids: np.ndarray, items: list[np.ndarray], least:
         for batch in batches:
             for chunk in chunks(batch.column("text")):
                 found = words(chunk)
-                plain, hit, runs = _hits(chunk, found, wanted)
+                plain, hit, runs = _hits(chunk, found, wanted, seed_sizes)
                 low, high = np.searchsorted(seeds.hash, runs), np.searchsorted(seeds.hash, runs, "right")
                 seed = np.repeat(low - np.concatenate([[0], np.cumsum(high - low)[:-1]]), high - low) + np.arange((high - low).sum())
                 at, item = np.repeat(hit, high - low), seeds.item[seed]

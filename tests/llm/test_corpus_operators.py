@@ -175,6 +175,13 @@ def test_benchmark_leaks(spark):
     assert drop_leaks(docs, benchmark.limit(0)).count() == 5
 
 
+def test_short_benchmark_items(spark):
+    from adtally.llm.decontaminate import find_leaks
+    docs = frame(spark, [(0, "It says: Forty two.", "a"), (1, "forty and two", "a"), (2, "Paris", "a"), (3, "forty", "a"), (4, "two", "a")])
+    benchmark = spark.createDataFrame([(1, "forty two"), (2, "paris"), (3, " ")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.score) for r in find_leaks(docs, benchmark).collect()) == [(0, 1, 1.0), (2, 2, 1.0)]
+
+
 def test_benchmark_leaks_in_many_documents(spark):
     from adtally.llm.decontaminate import find_leaks
     rng = random.Random(5)
