@@ -7,11 +7,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(__file__))
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (and the odd copy), from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     from adtally.session import local_session

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from helpers import data_root
 from adtally.operators import corrections as E
 from adtally.plans import correction_runs as runs
 

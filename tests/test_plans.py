@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import data_root
+from helpers import data_root
 
 from adtally.plans import audience_reports, click_jobs, click_reports, correction_runs, document_reports, ledger_reports
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from helpers import data_root
 import oracle
 from adtally.operators import clicks as C
 from adtally.plans import click_reports
