@@ -76,6 +76,76 @@ def align(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return best
 
 
+@dataclass
+class Items:
+    """A block of test items with what is needed to look for them in any text."""
+
+    ids: np.ndarray
+    words: list[np.ndarray]
+    seeds: Seeds
+    wanted: np.ndarray
+    sizes: np.ndarray
+    seed_sizes: list[int]
+    holds: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, texts: list[str]) -> Items:
+        found = word_hashes(texts)
+        seeds = item_seeds(found)
+        holds = np.zeros((len(found), WORD_SLOTS), bool)
+        for i, hashes in enumerate(found):
+            holds[i, _slot(hashes)] = True
+        return cls(ids, found, seeds, np.unique(seeds.hash), np.array([len(i) for i in found], int), sorted({min(len(i), SEED_WORDS) for i in found if len(i)}), holds)
+
+    def leaks(self, texts: pa.Array, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows of ``texts`` that hold an item, with the item and its score; a pair can come several times."""
+        sizes = self.sizes
+        for chunk in chunks(texts) if len(self.wanted) else []:
+            found = words(chunk)
+            plain, hit, runs = _hits(chunk, found, self.wanted, self.seed_sizes)
+            low, high = np.searchsorted(self.seeds.hash, runs), np.searchsorted(self.seeds.hash, runs, "right")
+            seed = np.repeat(low - np.concatenate([[0], np.cumsum(high - low)[:-1]]), high - low) + np.arange((high - low).sum())
+            at, item = np.repeat(hit, high - low), self.seeds.item[seed]
+            # One comparison for all seeds that put the item at about the same place of a text.
+            slack = np.maximum(sizes[item] // 4, 4)
+            start = at - self.seeds.place[seed]
+            pair, about = found.row[at] * len(sizes) + item, start // slack
+            once = np.lexsort((about, pair))
+            once = once[(np.diff(pair[once], prepend=-1) != 0) | (np.diff(about[once], prepend=0) != 0)]
+            once = once[np.argsort(sizes[item[once]], kind="stable")]
+            for some in np.array_split(once, -(-len(once) // 512)) if len(once) else []:
+                most = int(sizes[item[some]].max())
+                # As many words as a copy of the wanted score can have too much, on either side.
+                beside = int(np.ceil(MATCH * (1 - least) / -GAP * most)) + max(most // 4, 4)
+                places = start[some][:, None] - beside + np.arange(most + 2 * beside)
+                row = found.row[at[some]]
+                inside = (places >= found.first[row][:, None]) & (places < found.first[row + 1][:, None])
+                near = np.where(inside, plain[np.clip(places, 0, len(plain) - 1)], np.uint64(0))
+                # A score is at most the share of the item's words that the place could match.
+                common = (self.holds[item[some][:, None], _slot(near)] & inside).sum(1)
+                likely = common / sizes[item[some]] >= least
+                some, row, near = some[likely], row[likely], near[likely]
+                padded = np.zeros((len(some), most), np.uint64)
+                for k, i in enumerate(item[some]):
+                    padded[k, : sizes[i]] = self.words[i]
+                score = align(padded, near) / (MATCH * sizes[item[some]])
+                leaked = np.flatnonzero(score >= least)
+                yield chunk.first + row[leaked], item[some][leaked], score[leaked]
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(WORD_SLOTS)).astype(int)
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[Items]:
+    """The test items in blocks of about BLOCK_ITEMS, which bounds what the driver and each task hold at once."""
+    ordered = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
+    blocks = -(-ordered.count() // BLOCK_ITEMS)
+    for block in range(blocks):
+        rows = ordered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        yield Items.of(rows["item_id"].to_numpy(zero_copy_only=False), rows["text"].to_pylist())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """Documents that hold a test item or an edited copy of one.
 
@@ -83,62 +153,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
     least ``least``), one row per document and item.  Null texts hold nothing; items of fewer than SEED_WORDS words are
     found only whole.  The benchmark is worked through in blocks of BLOCK_ITEMS items, each against all documents.
     """
-    ordered = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
-    blocks = max(1, -(-ordered.count() // BLOCK_ITEMS))
-    found = None
-    for block in range(blocks):
-        rows = ordered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        part = _leaks_of(docs, rows["item_id"].to_numpy(zero_copy_only=False), word_hashes(rows["text"].to_pylist()), least)
-        found = part if found is None else found.union(part)
-    return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
+    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double")
+    for items in _blocks(benchmark):
 
+        def look(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, item, score in items.leaks(batch.column("text"), least):
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(items.ids[item]), pa.array(score)], ["doc_id", "item_id", "score"])
 
-def _leaks_of(docs: DataFrame, ids: np.ndarray, items: list[np.ndarray], least: float) -> DataFrame:
-    seeds = item_seeds(items)
-    wanted, sizes = np.unique(seeds.hash), np.array([len(i) for i in items], int)
-    seed_sizes = sorted({min(len(i), SEED_WORDS) for i in items if len(i)})
-    slot = lambda hashes: (hashes % np.uint64(WORD_SLOTS)).astype(int)
-    holds = np.zeros((len(items), WORD_SLOTS), bool)
-    for i, hashes in enumerate(items):
-        holds[i, slot(hashes)] = True
-
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch.column("text")):
-                found = words(chunk)
-                plain, hit, runs = _hits(chunk, found, wanted, seed_sizes)
-                low, high = np.searchsorted(seeds.hash, runs), np.searchsorted(seeds.hash, runs, "right")
-                seed = np.repeat(low - np.concatenate([[0], np.cumsum(high - low)[:-1]]), high - low) + np.arange((high - low).sum())
-                at, item = np.repeat(hit, high - low), seeds.item[seed]
-                # One comparison for all seeds that put the item at about the same place of a text.
-                slack = np.maximum(sizes[item] // 4, 4)
-                start = at - seeds.place[seed]
-                pair, about = found.row[at] * len(items) + item, start // slack
-                once = np.lexsort((about, pair))
-                once = once[(np.diff(pair[once], prepend=-1) != 0) | (np.diff(about[once], prepend=0) != 0)]
-                once = once[np.argsort(sizes[item[once]], kind="stable")]
-                for some in np.array_split(once, -(-len(once) // 512)) if len(once) else []:
-                    most = int(sizes[item[some]].max())
-                    width = most + 2 * max(most // 2, 8)
-                    places = start[some][:, None] - max(most // 2, 8) + np.arange(width)
-                    row = found.row[at[some]]
-                    inside = (places >= found.first[row][:, None]) & (places < found.first[row + 1][:, None])
-                    texts = np.where(inside, plain[np.clip(places, 0, len(plain) - 1)], np.uint64(0))
-                    # A score is at most the share of the item's words that the place could match.
-                    common = (holds[item[some][:, None], slot(texts)] & inside).sum(1)
-                    likely = common / sizes[item[some]] >= least
-                    some, row, texts = some[likely], row[likely], texts[likely]
-                    padded = np.zeros((len(some), most), np.uint64)
-                    for k, i in enumerate(item[some]):
-                        padded[k, : sizes[i]] = items[i]
-                    score = align(padded, texts) / (MATCH * sizes[item[some]])
-                    leaked = np.flatnonzero(score >= least)
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(chunk.first + row[leaked])), pa.array(ids[item[some]][leaked]),
-                                                      pa.array(score[leaked])], ["doc_id", "item_id", "score"])
-
-    return docs.select("doc_id", "text").mapInArrow(look, "doc_id long, item_id long, score double")
+        found = found.union(docs.select("doc_id", "text").mapInArrow(look, found.schema))
+    return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` without a test item, with all their columns; rows without a doc_id stay."""
-    return docs.join(find_leaks(docs, benchmark, least).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` whose text holds no test item, with all their columns.
+
+    Every row is judged by its own text, whatever its id, and read once.
+    """
+    for items in _blocks(benchmark):
+
+        def keep(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(batch.num_rows, bool)
+                for row, _, _ in items.leaks(batch.column("text"), least):
+                    clean[row] = False
+                yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs

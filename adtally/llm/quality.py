@@ -87,7 +87,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, train: Column, sample: in
     """
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality")).where(train)
     part = min(1.0, sample / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < part * 1_000_000)
+    # About ``sample`` ids at most, so they go to the texts instead of the texts to them.
+    chosen = F.broadcast(known.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < part * 1_000_000))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,8 +2,8 @@
 
 A lexicon of words and word beginnings is learned from labelled texts.  The features are the densities of its entries,
 also close to a second-person word, and how the text is written: capitals, marks, symbols and words obfuscated by digits
-or symbols.  An isotonic regression turns the trees' output into a probability.  Lexicon, trees and calibration
-learn from separate parts of the labelled texts.
+or symbols.  An isotonic regression turns the trees' output into a probability.  It learns from texts that lexicon and
+trees had not seen: the labelled texts are halved, and each half is scored by what the other one taught.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -30,8 +30,6 @@ BEGINNINGS = (3, 4, 5, 6, 8)  # bytes
 LEXICON_SIZE = 2_000
 #: Labelled texts of each kind that a sample holds at least, if there are as many.
 LEAST_OF_KIND = 2_000
-#: With fewer texts of either kind, separate parts for lexicon, trees and calibration could lack that kind.
-LEAST_TO_PART = 40
 
 
 def _terms(chunk: Chunk, found: Words) -> list[np.ndarray]:
@@ -111,9 +109,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, train: Column, keep: lis
     """Score every text; labels (doc_id, toxic) are learned from the rows of ``docs`` for which ``train`` holds.
 
     A random sample of about ``sample`` labelled texts is learned from, with more of a rare kind, weighted accordingly.
-    Returns row (a struct of the columns ``keep``) and score (0 to 1) for each row of ``docs``.  With few texts of either
-    kind, lexicon and trees learn from all of them and the score is not calibrated; without labels of both kinds every
-    score is 0.
+    Returns row (a struct of the columns ``keep``) and score (0 to 1) for each row of ``docs``.  With fewer than two
+    texts of either kind there is nothing to compare and every score is 0.
     """
     known = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).where(train))
     sizes = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -121,23 +118,25 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, train: Column, keep: lis
     share = {kind: min(1.0, max(usual, LEAST_OF_KIND / n)) for kind, n in sizes.items()}
     of_kind = lambda values: F.when(F.col("toxic") == 1, F.lit(values.get(1, 1.0))).otherwise(F.lit(values.get(0, 1.0)))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("toxic")), F.lit(1_000_000))
-    chosen = stored(docs.select("doc_id", "text").join(known.where(draw < of_kind(share) * 1_000_000), "doc_id")
-                    .select("text", "toxic", of_kind({kind: usual / s for kind, s in share.items()}).alias("weight"), F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)).alias("part")), "labelled-texts")
-    drawn = {r["toxic"]: r["n"] for r in chosen.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    if len(drawn) < 2:
+    # At most about sample + 2 * LEAST_OF_KIND ids, so they go to the texts instead of the texts to them.
+    drawn = F.broadcast(known.where(draw < of_kind(share) * 1_000_000))
+    chosen = stored(docs.select("doc_id", "text").join(drawn, "doc_id").select("doc_id", "text", "toxic"), "labelled-texts")
+    # Halves with equally many texts of each kind.
+    half = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", F.lit("half")), "doc_id", F.xxhash64("text"))) % 2
+    chosen = stored(chosen.select("text", "toxic", of_kind({kind: usual / s for kind, s in share.items()}).alias("weight"), half.alias("half")), "labelled-halves")
+    counts = {r["toxic"]: r["n"] for r in chosen.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    if min(counts.get(0, 0), counts.get(1, 0)) < 2:
         return docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.lit(0.0).alias("score"))
-    parted = min(drawn.values()) >= LEAST_TO_PART
-    lexicon = learn_lexicon(chosen.where("part < 2") if parted else chosen)
-    learned = stored(features(chosen, lexicon, ["toxic", "weight", "part"]).select("row.*", array_to_vector("features").alias("features")), "labelled-features")
-    trees = (GBTClassifier(labelCol="toxic", weightCol="weight", maxIter=12, maxDepth=3, stepSize=0.3, seed=1)
-             .fit(learned.where("part = 2") if parted else learned))
-    output = lambda rows: trees.transform(rows).withColumn("output", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
-    scored = output(features(docs, lexicon, keep).select("row", array_to_vector("features").alias("features")))
-    if not parted:
-        return scored.select("row", F.col("output").alias("score"))
-    curve = IsotonicRegression(labelCol="toxic", weightCol="weight", featuresCol="output", predictionCol="score").fit(output(learned.where("part = 3")))
-    scored = curve.transform(scored)
-    return scored.select("row", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
+    in_half = [F.col("half") == 0, F.col("half") == 1]
+    # Each half is described by the other's lexicon, and scored by trees that learned from the other.
+    described = [features(chosen.where(rows), learn_lexicon(chosen.where(~rows)), ["toxic", "weight", "half"]) for rows in in_half]
+    learned = stored(described[0].union(described[1]).select("row.*", array_to_vector("features").alias("features")), "labelled-features")
+    grow = GBTClassifier(labelCol="toxic", weightCol="weight", maxIter=12, maxDepth=3, stepSize=0.3, seed=1)
+    output = lambda trees, rows: trees.transform(rows).withColumn("output", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
+    unseen = [output(grow.fit(learned.where(~rows)), learned.where(rows)) for rows in in_half]
+    curve = IsotonicRegression(labelCol="toxic", weightCol="weight", featuresCol="output", predictionCol="score").fit(stored(unseen[0].union(unseen[1]), "unseen-scores"))
+    scored = output(grow.fit(learned), features(docs, learn_lexicon(chosen), keep).select("row", array_to_vector("features").alias("features")))
+    return curve.transform(scored).select("row", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:

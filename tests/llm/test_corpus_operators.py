@@ -175,6 +175,44 @@ def test_benchmark_leaks(spark):
     assert drop_leaks(docs, benchmark.limit(0)).count() == 5
 
 
+def test_leaks_are_judged_by_row(spark):
+    from adtally.llm.decontaminate import drop_leaks
+    rng = random.Random(12)
+    item, clean = prose(rng, 30), prose(rng, 60)
+    docs = frame(spark, [(1, clean, "a"), (1, item, "a"), (None, item, "a"), (None, clean, "a"), (None, None, "a")])
+    left = drop_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [(0, ""), (0, clean), (1, clean)] and left.columns == docs.columns
+
+
+def test_edited_copies_score_as_by_full_alignment(spark):
+    from adtally.llm.decontaminate import SEED_WORDS, find_leaks
+
+    def best(item, text):
+        """Smith-Waterman over the whole text, cell by cell."""
+        before, top = [0] * (len(text) + 1), 0
+        for a in item:
+            now = [0]
+            for k, b in enumerate(text):
+                now.append(max(0, before[k] + (2 if a == b else -1), before[k + 1] - 1, now[k] - 1))
+            before, top = now, max(top, *now)
+        return top / (2 * len(item))
+
+    rng = random.Random(3)
+    items = [[f"{n}w{k}" for k in range(rng.randint(8, 40))] for n in range(6)]
+    texts = []
+    for _ in range(120):
+        copy = []
+        for w in rng.choice(items):
+            kind, edits = rng.random(), rng.choice([.1, .3])
+            copy += [] if kind < edits / 3 else ["new"] if kind < edits / 2 else [w, *["put", "in", "here"][: rng.randint(1, 3)]] if kind < edits else [w]
+        texts.append([*prose(rng, rng.randint(0, 30)).split(), *copy, *prose(rng, rng.randint(0, 30)).split()])
+    runs = lambda words: {tuple(words[k: k + SEED_WORDS]) for k in range(len(words) - SEED_WORDS + 1)}
+    want = {(i, n): round(s, 6) for i, t in enumerate(texts) for n, item in enumerate(items) if runs(item) & runs(t) and (s := best(item, t)) >= 0.5}
+    benchmark = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id long, text string")
+    got = find_leaks(frame(spark, [(i, " ".join(t), "a") for i, t in enumerate(texts)]), benchmark).collect()
+    assert len(want) > 80 and {(r.doc_id, r.item_id): round(r.score, 6) for r in got} == want
+
+
 def test_short_benchmark_items(spark):
     from adtally.llm.decontaminate import find_leaks
     docs = frame(spark, [(0, "It says: Forty two.", "a"), (1, "forty and two", "a"), (2, "Paris", "a"), (3, "forty", "a"), (4, "two", "a")])
