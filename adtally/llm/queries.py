@@ -1,6 +1,7 @@
 """The corpus operators applied to the tables of a folder.
 
-Each function takes (spark, tables_dir), reads the whole ``documents`` table and returns one row per document.
+Each function takes (spark, tables_dir) and reads whole tables.  Those over ``documents`` return one row per document,
+unless their docstring says otherwise.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from adtally.llm.decontaminate import find_leaks
 from adtally.llm.exact_duplicates import exact_duplicates
 from adtally.llm.language_id import languages
+from adtally.llm.lexical_search import search
 from adtally.llm.near_duplicates import near_duplicates
 from adtally.llm.quality import quality_scores
 from adtally.llm.repeated_passages import cut_repeated_passages
@@ -21,6 +23,8 @@ from adtally.llm.source_mix import mix_copies, word_count
 from adtally.llm.storage import find_package, stored
 from adtally.llm.token_records import read_token_records, write_token_records
 from adtally.llm.toxicity import toxicity_scores
+from adtally.llm.vector_codes import vector_codes
+from adtally.llm.web_archives import read_archives, write_archives
 from adtally.session import work_dir
 
 END_ID = 1
@@ -98,3 +102,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of each document when passages of 50 bytes from earlier documents are cut out."""
     cut = cut_repeated_passages(table(spark, tables_dir, "documents"), size=50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 best documents for each benchmark item by the terms they share."""
+    return search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=50)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, equal payloads once, and tell from the archives what became of each page."""
+    path = work_dir(spark, "web-archives")
+    index = write_archives(table(spark, tables_dir, "pages"), path)
+    return read_archives(spark, index, path).drop("payload")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An eight-byte code for each usable embedding, with the error it makes."""
+    return vector_codes(table(spark, tables_dir, "embeddings")).select("vec_id", "code", "error", "label_error", "codebooks_sha256")

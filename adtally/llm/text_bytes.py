@@ -22,6 +22,8 @@ _STEP = U64(0xC2B2AE3D27D4EB4F)
 _BYTE_VALUES = np.random.default_rng(20_240_101).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: All ASCII characters but letters and digits.
+NOT_ALNUM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _MARK = np.zeros(256, bool)
 _MARK[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -116,11 +118,11 @@ def span_hash(sums: tuple[np.ndarray, np.ndarray], start: np.ndarray, end: np.nd
     return mix((total[end] - total[start]) * inverse[start])
 
 
-def words(chunk: Chunk, lower: bool = True) -> Words:
-    """The words of each row: maximal runs without space, tab, line or form feed; A-Z as a-z if asked."""
+def words(chunk: Chunk, lower: bool = True, between: np.ndarray = _SPACE) -> Words:
+    """The words of each row: maximal runs without a byte of ``between``, by default blanks; A-Z as a-z if asked."""
     data, n = chunk.data, len(chunk.data)
     inside = np.zeros(n + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~between[data]
     starts_row = np.zeros(n + 1, bool)
     starts_row[chunk.offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | starts_row))
