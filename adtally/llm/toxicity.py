@@ -110,7 +110,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, train: Column, keep: lis
 
     A random sample of about ``sample`` labelled texts is learned from, with more of a rare kind, weighted accordingly.
     Returns row (a struct of the columns ``keep``) and score (0 to 1) for each row of ``docs``.  With fewer than two
-    texts of either kind there is nothing to compare and every score is 0.
+    labelled documents of either kind there is nothing to compare and every score is 0.
     """
     known = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).where(train))
     sizes = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -119,13 +119,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, train: Column, keep: lis
     of_kind = lambda values: F.when(F.col("toxic") == 1, F.lit(values.get(1, 1.0))).otherwise(F.lit(values.get(0, 1.0)))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("toxic")), F.lit(1_000_000))
     # At most about sample + 2 * LEAST_OF_KIND ids, so they go to the texts instead of the texts to them.
-    drawn = F.broadcast(known.where(draw < of_kind(share) * 1_000_000))
-    chosen = stored(docs.select("doc_id", "text").join(drawn, "doc_id").select("doc_id", "text", "toxic"), "labelled-texts")
-    # Halves with equally many texts of each kind.
-    half = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", F.lit("half")), "doc_id", F.xxhash64("text"))) % 2
-    chosen = stored(chosen.select("text", "toxic", of_kind({kind: usual / s for kind, s in share.items()}).alias("weight"), half.alias("half")), "labelled-halves")
-    counts = {r["toxic"]: r["n"] for r in chosen.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    if min(counts.get(0, 0), counts.get(1, 0)) < 2:
+    drawn = docs.select("doc_id").join(F.broadcast(known.where(draw < of_kind(share) * 1_000_000)), "doc_id").distinct()
+    # Halves with equally many ids of each kind.
+    half = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", F.lit("half")), "doc_id")) % 2
+    weighted = drawn.select("doc_id", "toxic", of_kind({kind: usual / s for kind, s in share.items()}).alias("weight"), half.alias("half"))
+    chosen = stored(docs.select("doc_id", "text").join(F.broadcast(stored(weighted, "labelled-ids")), "doc_id").drop("doc_id"), "labelled-texts")
+    if chosen.select("toxic", "half").distinct().count() < 4:
         return docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.lit(0.0).alias("score"))
     in_half = [F.col("half") == 0, F.col("half") == 1]
     # Each half is described by the other's lexicon, and scored by trees that learned from the other.
