@@ -101,6 +101,62 @@ def locate_regions(regions: DataFrame, boundaries: DataFrame, region_ids=None,
                     F.col("place.country_code").alias("country_code"), F.col("place.state").alias("state")))
 
 
+#: Cells have a side of 2 ** -level degrees; outlines beyond these sizes use the nearest level.
+COARSEST, FINEST = -9, 20
+_FARTHEST = 1e6  # places beyond it share its cells
+
+
+def _cell_at(v: Column, level: Column) -> Column:
+    return F.floor(F.greatest(F.least(v, F.lit(_FARTHEST)), F.lit(-_FARTHEST)) * F.pow(F.lit(2.0), level)).cast("long")
+
+
+def outline_cells(outlines: DataFrame) -> DataFrame:
+    """Each outline once per grid cell it can touch, on the grid whose cells are just larger than the outline.
+
+    An outline of any size so takes one to four cells, and a small one shares
+    its cells only with places nearby.  Rings under three corners or with a
+    corner that is not finite are left out.
+    """
+    finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    o = outlines.where((F.size("ring") >= 3) & F.forall("ring", lambda p: finite(p.x) & finite(p.y)))
+    xs, ys = F.transform("ring", lambda p: p.x), F.transform("ring", lambda p: p.y)
+    o = o.select("*", F.array_min(xs).alias("_low_x"), F.array_max(xs).alias("_high_x"),
+                 F.array_min(ys).alias("_low_y"), F.array_max(ys).alias("_high_y"))
+    side = F.greatest(F.col("_high_x") - F.col("_low_x"), F.col("_high_y") - F.col("_low_y"), F.lit(2.0 ** -FINEST))
+    o = o.withColumn("level", F.greatest(F.floor(-F.log2(side)).cast("int"), F.lit(COARSEST)))
+    for axis in ("x", "y"):
+        o = o.withColumn(f"c{axis}", F.explode(F.sequence(_cell_at(F.col(f"_low_{axis}"), F.col("level")),
+                                                          _cell_at(F.col(f"_high_{axis}"), F.col("level")))))
+    return o.drop("_low_x", "_high_x", "_low_y", "_high_y")
+
+
+def map_regions(features: DataFrame) -> DataFrame:
+    """Country and state of every region of a map, in lower case, and what it misses.
+
+    ``features`` holds regions with the point that stands for them and
+    boundaries with their outlines, which may be concave and may overlap: the
+    smallest feature_id among those holding the point counts.  A region without
+    a usable point misses its location, any other can miss country and state.
+    """
+    finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    regions = features.where(F.col("kind") == "region").select(
+        F.col("feature_id").alias("region_id"), F.col("longitude").alias("x"), F.col("latitude").alias("y"),
+        (finite("longitude") & finite("latitude")).alias("located"))
+    cells = outline_cells(features.where(F.col("kind") == "boundary").select("feature_id", "country_code", "state", "ring"))
+    # A point looks into its cell on each grid in use; there are at most a few dozen grids.
+    grids = F.broadcast(cells.select("level").distinct())
+    points = regions.where("located").join(grids)
+    points = points.select("region_id", "x", "y", "level", _cell_at(F.col("x"), F.col("level")).alias("cx"),
+                           _cell_at(F.col("y"), F.col("level")).alias("cy"))
+    hits = points.join(cells, ["level", "cx", "cy"]).where(point_in_ring(F.col("x"), F.col("y"), F.col("ring")))
+    place = hits.groupBy("region_id").agg(F.min(F.struct("feature_id", "country_code", "state")).alias("place"))
+    r = regions.join(place, "region_id", "left").select(
+        "region_id", "located", F.lower("place.country_code").alias("country"), F.lower("place.state").alias("state"))
+    misses = F.when(~F.col("located"), F.array(F.lit(MISSING_LOCATION))).otherwise(F.array_compact(F.array(
+        F.when(F.col("country").isNull(), F.lit(MISSING_COUNTRY)), F.when(F.col("state").isNull(), F.lit(MISSING_STATE)))))
+    return r.select("region_id", "country", "state", misses.alias("misses"))
+
+
 def regions_by_country(located: DataFrame) -> DataFrame:
     """Lower-cased country code and region id, one row per region, ids ascending within a country.
 

@@ -196,7 +196,7 @@ def _months_array(months: list[dt.date]):
 
 def overage_core(flights: DataFrame, postings: DataFrame, deltas: DataFrame, months: list,
                  exact_spend: bool = False, opening_exclusive: bool = False) -> DataFrame:
-    """Opening balance, budget, spend and overage per (flight, month start).
+    """Opening balance, budget, spend and overage per (flight, month start), with the budget's parts.
 
     Months are half-open.  Ledger terms use business date, spend creation time.
     opening = trunc(cash) + trunc(promo) over lines up to the month start
@@ -228,21 +228,26 @@ def overage_core(flights: DataFrame, postings: DataFrame, deltas: DataFrame, mon
                  .agg(cents_sum(F.when(tin, F.col("amount"))).alias("_tin"),
                       cents_sum(F.when(tout, F.col("amount"))).alias("_tout")))
     smonth = F.trunc(F.to_date("created_at"), "month")
-    spend = (deltas.where(smonth.isin(*ms)).groupBy("flight_id", smonth.alias("month"))
+    # The plain range reaches the scan; the list of months then drops what lies between them.
+    start, end = F.lit(min(ms)), F.add_months(F.lit(max(ms)), 1)
+    within = (F.col("created_at") >= start.cast("timestamp_ntz")) & (F.col("created_at") < end.cast("timestamp_ntz"))
+    spend = (deltas.where(within & smonth.isin(*ms)).groupBy("flight_id", smonth.alias("month"))
              .agg(dollars_sum(F.col("revenue")).alias("_sp")))
     grid = flights.select("flight_id", F.explode(arr).alias("month"))
     j = (grid.join(opening_parts, ["flight_id", "month"], "left")
              .join(transfers, ["flight_id", "month"], "left")
              .join(spend, ["flight_id", "month"], "left"))
     zero = F.lit(0).cast("long")
-    opening = F.coalesce(trunc_cents(F.col("_oc")), zero) + F.coalesce(trunc_cents(F.col("_op")), zero)
-    budget = opening + F.coalesce(trunc_cents(F.col("_tin")), zero) - F.coalesce(trunc_cents(F.col("_tout")), zero)
+    cash, promo, added, removed = (F.coalesce(trunc_cents(F.col(c)), zero) for c in ("_oc", "_op", "_tin", "_tout"))
+    opening = cash + promo
+    budget = opening + added - removed
     if exact_spend:
         sp = F.coalesce(trunc_cents(dollars_to_cents(F.col("_sp"))), zero)
     else:
         sp = F.coalesce(trunc_cents(F.col("_sp")), zero) * 100
     return j.select("flight_id", "month", opening.alias("opening"), budget.alias("budget"), sp.alias("spend"),
-                    F.greatest(sp - budget, zero).alias("overage"))
+                    F.greatest(sp - budget, zero).alias("overage"), cash.alias("cash_opening"),
+                    promo.alias("promo_opening"), added.alias("added"), removed.alias("removed"))
 
 
 def monthly_overage(organizations: DataFrame, campaigns: DataFrame, flights: DataFrame, postings: DataFrame,
@@ -290,3 +295,51 @@ def reported_flight_spend(revenue_daily: DataFrame, month) -> DataFrame:
              .agg(F.sum(F.col("revenue").cast("decimal(30,12)")).alias("_d"))
              .where(F.col("external_id").isNotNull())
              .select("external_id", (F.col("_d") * 100).cast("long").alias("reported_spend")))
+
+
+def overage_report(flights: DataFrame, campaigns: DataFrame, postings: DataFrame, deltas: DataFrame,
+                   reported: DataFrame, months: list) -> DataFrame:
+    """Monthly overage of every flight with all its parts, beside the spend that stored reports state.
+
+    ``reported`` (``server_documents.reported_revenue``) counts for a month if
+    its period is exactly that month; a campaign that no such report names
+    reported 0.
+    """
+    owners = flight_entities(flights, campaigns).select("flight_id", "org_id", "campaign_external_id")
+    of_month = reported.where(F.col("end_date") == F.add_months("start_date", 1)).select(
+        "campaign_external_id", F.col("start_date").alias("month"), "reported_cents")
+    j = (overage_core(flights.select("flight_id"), postings, deltas, months).join(owners, "flight_id")
+         .join(of_month, ["campaign_external_id", "month"], "left"))
+    return j.select("flight_id", "month", "org_id", "cash_opening", "promo_opening", "added", "removed", "budget",
+                    "spend", "overage", F.coalesce("reported_cents", F.lit(0).cast("long")).alias("reported"))
+
+
+def corrected_balance(flights: DataFrame, campaigns: DataFrame, postings: DataFrame, accounts: DataFrame,
+                      reported: DataFrame, end_date) -> DataFrame:
+    """Balance of every flight from its corrected budget and the revenue reported up to a date.
+
+    Only report periods that end on or before ``end_date`` count, each with the
+    latest report that names the campaign; the balance is NULL if none does.
+    Beside it stand the balances the ledger shows: available cash and promo up
+    to the date, and that cash plus the promo of all dates.
+    """
+    end = dt.date.fromisoformat(str(end_date)[:10])
+    until = (reported.where(F.col("end_date") <= F.lit(end)).groupBy("campaign_external_id")
+             .agg(F.sum("reported_cents").alias("reported_cents")))
+    budget = (adjusted_budget(postings, accounts, flights, "corrected", dt.datetime.combine(end, dt.time()))
+              .groupBy("flight_id").agg(cents_sum(F.col("budget_cents")).alias("_budget")))
+    of_flight = lambda balances, *names: balances.where(F.col("owner_type") == "flight").select(
+        F.col("owner_id").alias("flight_id"), *[F.col(a).alias(b) for a, b in names])
+    zero = F.lit(0).cast("long")
+    j = (flight_entities(flights, campaigns).select("flight_id", "org_id", "campaign_external_id")
+         .join(until, "campaign_external_id", "left").join(budget, "flight_id", "left")
+         .join(of_flight(account_balances(postings, accounts, flights, to_date=end), ("available_cash", "_cash"),
+                         ("available_promo", "_promo")), "flight_id", "left")
+         .join(of_flight(account_balances(postings, accounts, flights), ("available_promo", "_all_promo")), "flight_id", "left"))
+    left = F.col("_budget") - F.col("reported_cents")
+    cash = F.coalesce("_cash", zero)
+    return j.select(
+        "flight_id", "org_id", "reported_cents",
+        F.when(F.col("reported_cents").isNotNull(), F.greatest(left, F.lit(0))).cast(CENTS_SUM).alias("corrected_balance"),
+        (cash + F.coalesce("_all_promo", zero)).alias("ledger_balance"),
+        cash.alias("available_cash"), F.coalesce("_promo", zero).alias("available_promo"))

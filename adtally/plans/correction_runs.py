@@ -219,6 +219,7 @@ def cap_correction_run(spark: SparkSession, tables_dir: str, excluded=(), batch_
     """Plan, post and audit lifetime-cap corrections for all flights, and publish the new caps.
 
     The caps go to ``caps_path``, or to the ``caps`` table in the batch's folder beside the journal store.
+    Flights that cannot be corrected are listed in the folder's ``failures`` table, and in ``failures_path`` if given.
     """
     lg = Ledger(spark, tables_dir, journal_store, posted_at)
     if dry_run:
@@ -227,8 +228,9 @@ def cap_correction_run(spark: SparkSession, tables_dir: str, excluded=(), batch_
     batch = Batch(lg, batch_id, "cap-correction")
     plan, entries = _cap_batch(batch, excluded)
     audit = batch.keep("audit", lambda: _audit(lg, plan, entries))
+    failures = batch.keep("failures", lambda: cap_correction_failures(plan, lg.t.ledger_accounts))
     if failures_path:
-        cap_correction_failures(plan, lg.t.ledger_accounts).write.mode("overwrite").parquet(failures_path)
+        failures.write.mode("overwrite").parquet(failures_path)
     batch.post(entries, ["flight_id", "step"])
     fixed = plan.join(entries.select("flight_id").distinct(), "flight_id", "left_semi")
     (fixed.select("external_id", "new_cap_cents")

@@ -7,9 +7,13 @@ returns a lazy DataFrame; ``dissolve_regions`` can also store its result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import geography as G
+from ..session import work_dir
 from ..sources.tables import Tables
 
 
@@ -58,3 +62,22 @@ def dissolved_area(spark: SparkSession, tables_dir: str, parent_id=None, country
     """Area, perimeter and boundary edge count of each child region name's union of postal areas."""
     areas = region_postal_areas(spark, tables_dir, parent_id, country)
     return G.dissolved_area(areas.select("region_name", "ring"))
+
+
+def region_mapping_run(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Place every region of the ``map_features`` table in a country and state, and write the mappings.
+
+    Under ``out_path`` (by default a new folder under the session's shared
+    checkpoint folder) go the tables ``regions``, ``by_country``, ``by_state``
+    and ``misses``.  The last three hold a row for each code or kind of miss and
+    region, ordered by both, so that no code makes one huge row.
+    """
+    out_path = out_path or work_dir(spark, "region-mapping")
+    G.map_regions(Tables(spark, tables_dir).map_features).write.mode("overwrite").parquet(os.path.join(out_path, "regions"))
+    mapped = spark.read.parquet(os.path.join(out_path, "regions"))
+    by = lambda key: mapped.where(F.col(key).isNotNull()).select(key, "region_id").orderBy(key, "region_id")
+    by("country").write.mode("overwrite").parquet(os.path.join(out_path, "by_country"))
+    by("state").write.mode("overwrite").parquet(os.path.join(out_path, "by_state"))
+    (mapped.select(F.explode("misses").alias("miss"), "region_id").orderBy("miss", "region_id")
+           .write.mode("overwrite").parquet(os.path.join(out_path, "misses")))
+    return mapped

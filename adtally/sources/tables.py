@@ -63,12 +63,19 @@ SCHEMAS: dict[str, T.StructType] = {
     "click_log": _s(("click_id", T.LongType()), ("date_key", T.StringType()), ("session_id", T.StringType()),
                     ("flight_id", T.StringType()), ("campaign_id", T.StringType()), ("creative_id", T.StringType()),
                     ("zone_id", T.IntegerType()), ("click_spend", T.DoubleType())),
+    "ledger_inbox": _s(("request_id", T.LongType()), ("kind", T.StringType()), ("entry_key", T.LongType()),
+                       ("source_org_id", T.LongType()), ("source_campaign_id", T.LongType()), ("org_id", T.LongType()),
+                       ("fund", T.StringType()), ("account_id", T.LongType()), ("side", T.StringType()),
+                       ("amount", CENTS), ("description", T.StringType())),
     "server_documents": _s(("document_id", T.LongType()), ("kind", T.StringType()), ("date_key", T.StringType()),
                            ("taken_at", TS), ("start_date", T.DateType()), ("end_date", T.DateType()),
                            ("body", T.StringType()), ("response", T.StringType())),
     "category_tree": _s(("category_id", T.IntegerType()), ("name", T.StringType()), ("parent_id", T.IntegerType())),
     # Geography.  A ring lists a polygon's vertices in order (x longitude,
     # y latitude) and closes from its last vertex back to its first.
+    "map_features": _s(("feature_id", T.LongType()), ("kind", T.StringType()), ("parent_id", T.LongType()),
+                       ("name", T.StringType()), ("longitude", T.DoubleType()), ("latitude", T.DoubleType()),
+                       ("country_code", T.StringType()), ("state", T.StringType()), ("ring", RING)),
     "regions": _s(("region_id", T.LongType()), ("name", T.StringType()), ("parent_id", T.LongType()),
                   ("latitude", T.DoubleType()), ("longitude", T.DoubleType())),
     "boundaries": _s(("country_code", T.StringType()), ("state", T.StringType()), ("ring", RING)),
