@@ -156,6 +156,30 @@ def shortfall_grant_entries(grants: DataFrame, accounts: DataFrame) -> DataFrame
     return good.unionByName(bad)
 
 
+def grant_report(grants: DataFrame, entries: DataFrame, snapshot: DataFrame, flights: DataFrame, campaigns: DataFrame,
+                 organizations: DataFrame) -> DataFrame:
+    """Each granted flight with its owners, budgets and balances, and its journal entries and their outcome in words.
+
+    ``entries`` are the grants' ``shortfall_grant_entries``, at most four lines a flight.
+    """
+    amount = lambda c: F.regexp_replace(c.cast("string"), r"\.?0+\z", "")
+    line = F.concat(F.lit("entry "), "step", F.lit(": "), "side", F.lit(" account "), "account_id", F.lit(" "), amount(F.col("amount")))
+    told = entries.groupBy("flight_id").agg(
+        F.array_join(F.array_sort(F.collect_list(F.when(F.col("error").isNull(), line))), "; ").alias("entries"),
+        F.max("error").alias("_error"), F.max("step").alias("_step"))
+    notes = (F.when(F.col("_error").isNotNull(), F.concat(F.lit("no transfer: "), F.col("_error")))
+              .when(F.col("_step") == 2, F.lit("house to organization succeeds; organization to flight succeeds"))
+              .otherwise(F.lit("house to organization succeeds; less than a cent is left to pass on to the flight")))
+    owned = flights.select("flight_id", F.col("campaign_id").alias("_campaign"), F.col("external_id").alias("server_flight_id"), "remaining_budget")
+    of_campaign = campaigns.select(F.col("campaign_id").alias("_campaign"), F.col("external_id").alias("server_campaign_id"), "listing_id")
+    j = (grants.join(snapshot.select("flight_id", "campaign_id", "revenue_cents"), "flight_id").join(owned, "flight_id")
+         .join(of_campaign, "_campaign", "left").join(organizations.select("org_id", "crm_id"), "org_id", "left")
+         .join(told, "flight_id", "left"))
+    return j.select("flight_id", "campaign_id", "server_campaign_id", "server_flight_id", F.col("grant_cents").alias("credit"),
+                    "listing_id", "org_id", "crm_id", "remaining_budget", F.col("flight_balance").alias("ledger_balance"),
+                    "lifetime_cap", "revenue_cents", "server_balance", F.coalesce("entries", F.lit("")).alias("entries"), notes.alias("notes"))
+
+
 def cap_correction_plan(snapshot: DataFrame, server_budget: DataFrame, excluded=()) -> DataFrame:
     """Direction, amount and new whole-dollar cap for each flight whose server budget is wrong.
 

@@ -27,6 +27,34 @@ def targeting_summary(served: DataFrame) -> DataFrame:
                     one_line(F.col("r.keywords")).alias("keywords"))
 
 
+def csv_line(fields: list[Column], quote_all: bool = False) -> Column:
+    """The fields as one line of CSV; NULL is empty, and a field is quoted if asked or if it needs to be."""
+    def cell(c: Column) -> Column:
+        text = F.coalesce(c.cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return quoted if quote_all else F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
+    return F.concat_ws(",", *[cell(c) for c in fields])
+
+
+def text_reports(campaigns: DataFrame, organizations: DataFrame, campaign_balances: DataFrame, org_balances: DataFrame,
+                 targeting: DataFrame) -> DataFrame:
+    """Lines of the campaign balance, organization balance and targeting reports: report, id, line.
+
+    Ids of the customer and ad-server systems stand beside the ledger's own.
+    """
+    org = organizations.select("org_id", "crm_id", "server_advertiser_id", F.col("external_id").alias("org_external_id"))
+    campaign = campaigns.select("campaign_id", F.col("external_id").alias("campaign_external_id"))
+
+    def lines(rows: DataFrame, report: str, id_name: str, fields: list[str], quote_all: bool = False) -> DataFrame:
+        return rows.select(F.lit(report).alias("report"), F.col(id_name).cast("string").alias("id"),
+                           csv_line([F.col(c) for c in fields], quote_all).alias("line"))
+    owner, money = ["org_id", "crm_id", "server_advertiser_id", "org_external_id"], ["cash_dollars", "promo_dollars"]
+    by_campaign = campaign_balances.join(org, "org_id", "left").join(campaign, "campaign_id", "left")
+    return (lines(by_campaign, "campaigns", "campaign_id", ["region_id", *owner, "campaign_id", "campaign_external_id", *money])
+            .unionByName(lines(org_balances.join(org, "org_id", "left"), "organizations", "org_id", [*owner, *money]))
+            .unionByName(lines(targeting, "targeting", "flight_id", ["flight_id", "priority_id", "active", "targeting", "keywords"], quote_all=True)))
+
+
 # Schemas of the ad server's exported documents, each held as JSON text in a
 # ``body`` column next to a ``doc_id``.  Every document is parsed once.
 REPORT_SCHEMA = ("struct<Result: struct<Records: array<struct<Details: array<struct<"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cumulative import running_totals
@@ -30,34 +30,47 @@ def _flight_lines(postings: DataFrame) -> DataFrame:
     return postings.where(F.col("owner_type") == "flight").withColumnRenamed("owner_id", "flight_id")
 
 
-def running_balance_drift(postings: DataFrame, deltas: DataFrame, bucket: str = "hour") -> DataFrame:
-    """At each positive delta, running ledger and server balances of its flight, where they differ.
+def _drift_timeline(postings: DataFrame, deltas: DataFrame, bucket: str) -> DataFrame:
+    """Every positive delta of flights with cap lines, with the ledger totals created at or before it.
 
-    Totals cover the flight's ledger lines and positive deltas created at or
-    before the delta (ties included).  ledger = C - N - R; budget =
-    (C - X) - (N - Y); server = budget - R; diff = ledger - server.
+    Ledger and server differ by cap lines only, so no other flight can drift.
+    C, T, N, X, Y: credits, debits, debits that are no settlements, cap credits
+    and cap debits; R: revenue in cents; cap_lines counts the cap lines.
     """
     credit = F.col("side") == "credit"
     debit = F.col("side") == "debit"
     amt = F.col("amount")
-    lines = _flight_lines(postings).select(
+    cap_line = (credit & F.col("is_cap_credit")) | (debit & F.col("is_cap_debit"))
+    capped = _flight_lines(postings).where(cap_line).select("flight_id").distinct()
+    lines = _flight_lines(postings).join(capped, "flight_id", "left_semi").select(
         "flight_id", "created_at", F.lit(False).alias("_is_delta"), _null_dollars().alias("revenue"),
         F.when(credit, amt).alias("c"), F.when(debit, amt).alias("t"),
         F.when(debit & ~F.col("is_settlement"), amt).alias("n"),
         F.when(credit & F.col("is_cap_credit"), amt).alias("x"),
         F.when(debit & F.col("is_cap_debit"), amt).alias("y"),
-        _null_dollars().alias("r"))
-    pos = deltas.where(F.col("revenue") > 0).select(
+        _null_dollars().alias("r"), F.when(cap_line, F.lit(1).cast("long")).alias("k"))
+    pos = deltas.where(F.col("revenue") > 0).join(capped, "flight_id", "left_semi").select(
         "flight_id", "created_at", F.lit(True).alias("_is_delta"), "revenue",
-        *[_null_cents().alias(k) for k in ("c", "t", "n", "x", "y")], F.col("revenue").alias("r"))
+        *[_null_cents().alias(k) for k in ("c", "t", "n", "x", "y")], F.col("revenue").alias("r"),
+        F.lit(None).cast("long").alias("k"))
     tl = running_totals(lines.unionByName(pos), ["flight_id"], "created_at",
-                        ["c", "t", "n", "x", "y", "r"], inclusive=True, bucket=bucket)
+                        ["c", "t", "n", "x", "y", "r", "k"], inclusive=True, bucket=bucket)
     z = F.lit(0).cast(CENTS_ACC)
-    d = tl.where("_is_delta").select(
+    return tl.where("_is_delta").select(
         "flight_id", "created_at", "revenue",
         F.col("c_le").alias("C"), F.coalesce("t_le", z).alias("T"), F.coalesce("n_le", z).alias("N"),
         F.coalesce("x_le", z).alias("X"), F.coalesce("y_le", z).alias("Y"),
-        dollars_to_cents(F.col("r_le")).alias("R"))
+        dollars_to_cents(F.col("r_le")).alias("R"), F.coalesce("k_le", F.lit(0)).alias("cap_lines"))
+
+
+def running_balance_drift(postings: DataFrame, deltas: DataFrame, bucket: str = "hour") -> DataFrame:
+    """At each positive delta, running ledger and server balances of its flight, where they differ.
+
+    Totals cover the flight's ledger lines and positive deltas created at or
+    before the delta (ties included).  ledger = C - N - R; budget =
+    (C - X) - (N - Y); server = budget - R; diff = ledger - server.
+    """
+    d = _drift_timeline(postings, deltas, bucket)
     d = d.where(F.col("C").isNotNull() & (F.col("X") != F.col("Y")))
     ledger = F.col("C") - F.col("N") - F.col("R")
     budget = (F.col("C") - F.col("X")) - (F.col("N") - F.col("Y"))
@@ -72,6 +85,30 @@ def running_balance_drift(postings: DataFrame, deltas: DataFrame, bucket: str =
         server.cast(CENTS_SUM).alias("server_balance"), (ledger - server).cast(CENTS_SUM).alias("diff"))
 
 
+def balance_drift_episodes(postings: DataFrame, deltas: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Each spell in which ledger and server disagree on a flight in one direction: start, end and peak.
+
+    A spell covers consecutive moments at which the flight earned revenue.
+    Between two cap lines the difference stays the same, so moments are first
+    summed up per cap line; only these few rows are put in order per flight,
+    never a busy flight's moments.  ``ended_at`` is the first moment after the
+    spell, NULL while the disagreement lasts.
+    """
+    d = _drift_timeline(postings, deltas, bucket).where(F.col("C").isNotNull())
+    steady = (d.select("flight_id", "cap_lines", "created_at", (F.col("X") - F.col("Y")).alias("diff")).distinct()
+              .groupBy("flight_id", "cap_lines").agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"),
+                                                     F.count(F.lit(1)).alias("moments"), F.first("diff").alias("diff")))
+    in_order = Window.partitionBy("flight_id").orderBy("cap_lines")
+    sign = F.signum("diff")
+    s = steady.select("*", sign.alias("sign"), F.lead("first").over(in_order).alias("next"),
+                      (~sign.eqNullSafe(F.lag(sign).over(in_order))).cast("int").alias("_turn"))
+    s = s.withColumn("spell", F.sum("_turn").over(in_order)).where(F.col("sign") != 0)
+    return s.groupBy("flight_id", "spell").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("last_seen_at"), F.max_by("next", "cap_lines").alias("ended_at"),
+        F.sum("moments").alias("moments"), F.max_by("diff", F.abs("diff")).cast(CENTS_SUM).alias("peak_diff"),
+        F.max_by("diff", "cap_lines").cast(CENTS_SUM).alias("last_diff")).drop("spell")
+
+
 def settled_vs_accrued(postings: DataFrame, deltas: DataFrame, bucket: str = "hour") -> DataFrame:
     """At each settlement debit: settled so far (<= t) against positive revenue accrued strictly before t."""
     settle = _flight_lines(postings).where((F.col("side") == "debit") & F.col("is_settlement")).select(

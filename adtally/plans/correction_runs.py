@@ -25,7 +25,7 @@ from ..operators import corrections as E
 from ..operators import ledger as L
 from ..operators import reconcile as R
 from ..session import ensure_checkpoint_dir
-from ..sources.sinks import path_exists, write_csv_report
+from ..sources.sinks import path_exists, write_csv_report, written_report
 from ..sources.tables import SCHEMAS, Tables
 from .ledger_reports import DEFAULT_REGION_IDS
 
@@ -153,6 +153,16 @@ def shortfall_grant_run(spark: SparkSession, tables_dir: str, batch_id: str | No
     return entries
 
 
+def grant_report(spark: SparkSession, tables_dir: str, journal_store: str | None = None, report_path: str | None = None) -> DataFrame:
+    """The full report on shortfall grants, also written as pipe-separated text."""
+    lg = Ledger(spark, tables_dir, journal_store)
+    snapshot = lg.snapshot(lg.sums())
+    grants = E.shortfall_grants(snapshot)
+    entries = E.shortfall_grant_entries(grants, lg.t.ledger_accounts)
+    rows = E.grant_report(grants, entries, snapshot, lg.t.flights, lg.t.campaigns, lg.t.organizations)
+    return written_report(rows, report_path, "grant-report")
+
+
 # --- lifetime cap corrections ------------------------------------------------
 
 def _plan(lg: Ledger, excluded) -> DataFrame:

@@ -93,6 +93,11 @@ def running_balance_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.running_balance_drift(postings(t), t.revenue_deltas)
 
 
+def balance_drift_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return R.balance_drift_episodes(postings(t), t.revenue_deltas)
+
+
 def settled_vs_accrued(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return R.settled_vs_accrued(postings(t), t.revenue_deltas)

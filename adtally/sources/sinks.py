@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ensure_checkpoint_dir, work_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -91,8 +93,39 @@ def read_days(spark: SparkSession, path: str, schema, days: list[str] | None = N
     return df.select(*schema.fieldNames())
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the finished versions of a table, ascending."""
+    names = _files_of(spark, path) or []
+    return sorted(int(n) for n in names if n.isdigit() and path_exists(spark, os.path.join(path, n, "_SUCCESS")))
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Write the rows as the next version of a small table and read it back; a stop leaves the last version valid."""
+    spark = df.sparkSession
+    target = os.path.join(path, f"{max(_versions(spark, path), default=0) + 1:09d}")
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
+def latest_version(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The last finished version of a table (empty if there is none)."""
+    found = _versions(spark, path)
+    return spark.read.schema(schema).parquet(os.path.join(path, f"{found[-1]:09d}")) if found else spark.createDataFrame([], schema)
+
+
 def write_csv_report(df: DataFrame, path: str, sep: str = ",", header: bool = True,
                      quote_all: bool = False) -> None:
     """Write a text report; Spark's CSV writer escapes quotes and newlines."""
     (df.write.mode("overwrite").option("header", header).option("sep", sep)
        .option("quoteAll", quote_all).option("escape", '"').csv(path))
+
+
+def written_report(rows: DataFrame, path: str | None, name: str) -> DataFrame:
+    """Compute the rows once, write them as a pipe-separated report and return them.
+
+    Without a path the report goes to a new folder under the session's shared checkpoint folder.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    write_csv_report(rows, path or work_dir(rows.sparkSession, name), sep="|")
+    return rows
