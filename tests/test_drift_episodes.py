@@ -42,8 +42,13 @@ def test_same_spells_as_walking_through_every_moment(spark):
     flights = [1] * 6 + [2, 3, 4]  # a busy one
     deltas = [(rng.choice(flights), time(), Decimal(rng.choice([-1, 0, 1, 2]))) for _ in range(900)]
     deltas += deltas[:50]
-    kinds = [("credit", CAP_CREDIT_TEXT), ("debit", CAP_DEBIT_TEXT), ("credit", "other"), ("debit", "other")]
-    lines = [(rng.choice(flights[:-1]), time(), *(lambda s, d: (s, Decimal(rng.choice([1, 1, 2])), d))(*rng.choice(kinds))) for _ in range(400)]
+    lines, drift = [], dict.fromkeys(flights, 0)
+    for at in sorted(time() for _ in range(150)):  # cap lines pull the difference back to 0, so that it changes sides often
+        flight = rng.choice(flights[:-1])
+        credit = rng.random() < (0.2 if drift[flight] > 0 else 0.8)
+        drift[flight] += 1 if credit else -1
+        lines.append((flight, at, *(("credit", Decimal(1), CAP_CREDIT_TEXT) if credit else ("debit", Decimal(1), CAP_DEBIT_TEXT))))
+        lines.append((flight, time(), rng.choice(["credit", "debit"]), Decimal(5), "other"))
     accounts = table(spark, "ledger_accounts", [dict(account_id=f, owner_type="flight", owner_id=f, fund="cash") for f in (1, 2, 3, 4)])
     journal = table(spark, "journal_lines", [dict(account_id=f, created_at=t, side=s, amount=a, description=d) for f, t, s, a, d in lines])
     found = balance_drift_episodes(ledger_postings(journal, accounts), table(spark, "revenue_deltas", [dict(flight_id=f, created_at=t, revenue=r) for f, t, r in deltas]))
