@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import geography as G
-from ..session import work_dir
+from ..operators.outlines import region_outlines
+from ..session import ensure_checkpoint_dir, work_dir
 from ..sources.tables import Tables
 
 
@@ -81,3 +82,15 @@ def region_mapping_run(spark: SparkSession, tables_dir: str, out_path: str | Non
     (mapped.select(F.explode("misses").alias("miss"), "region_id").orderBy("miss", "region_id")
            .write.mode("overwrite").parquet(os.path.join(out_path, "misses")))
     return mapped
+
+
+def write_region_outlines(areas: DataFrame, out_path: str | None = None) -> DataFrame:
+    """Outline and area of each region as the union of its postal areas (parent_id, name, ring), stored as a table.
+
+    Without ``out_path`` the table goes to a new folder under the session's shared checkpoint folder.
+    """
+    spark = areas.sparkSession
+    ensure_checkpoint_dir(spark)
+    out_path = out_path or work_dir(spark, "region-outlines")
+    region_outlines(areas).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
