@@ -1,14 +1,15 @@
-"""Benchmark decontamination: shared word runs as seeds, then local alignment.
+"""Benchmark decontamination: rare shared word runs as seeds, then local alignment.
 
-A seed is a run of a few words of a test item.  Wherever a document holds one, however common it is, the item is aligned
-with the words around it (Smith-Waterman), which also scores edited copies.  Places whose words have too little in common
-with the item to reach the wanted score are passed over, so runs of common words cost little.
+A seed is a run of a few words of a test item; over the whole corpus it is counted how many documents hold it.  In each
+document that shares seeds with an item, the item is first aligned with the words around the rarest of them
+(Smith-Waterman), which also scores edited copies.  The places of more common seeds follow only where the words around
+them could score better still, so runs of common words cost little and yet no copy that holds a seed is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,7 @@ class Items:
     sizes: np.ndarray
     seed_sizes: list[int]
     holds: np.ndarray
+    held: np.ndarray  # documents that hold each of ``wanted``
 
     @classmethod
     def of(cls, ids: np.ndarray, texts: list[str]) -> Items:
@@ -95,10 +97,30 @@ class Items:
         holds = np.zeros((len(found), WORD_SLOTS), bool)
         for i, hashes in enumerate(found):
             holds[i, _slot(hashes)] = True
-        return cls(ids, found, seeds, np.unique(seeds.hash), np.array([len(i) for i in found], int), sorted({min(len(i), SEED_WORDS) for i in found if len(i)}), holds)
+        return cls(ids, found, seeds, np.unique(seeds.hash), np.array([len(i) for i in found], int), sorted({min(len(i), SEED_WORDS) for i in found if len(i)}), holds,
+                   np.zeros(len(np.unique(seeds.hash)), np.int64))
+
+    def counted(self, docs: DataFrame) -> Items:
+        """The same items, with the number of documents that hold each seed."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = np.zeros(len(self.wanted), np.int64)
+            for batch in batches:
+                for chunk in chunks(batch.column("text")) if len(self.wanted) else []:
+                    found = words(chunk)
+                    _, hit, runs = _hits(chunk, found, self.wanted, self.seed_sizes)
+                    seed = np.unique(found.row[hit] * len(held) + np.searchsorted(self.wanted, runs)) % max(1, len(held))
+                    held += np.bincount(seed, minlength=len(held))
+            on = np.flatnonzero(held)
+            yield pa.RecordBatch.from_arrays([pa.array(on), pa.array(held[on])], ["seed", "held"])
+
+        held = np.zeros(len(self.wanted), np.int64)
+        for r in docs.select("text").mapInArrow(count, "seed long, held long").groupBy("seed").agg(F.sum("held").alias("held")).collect():
+            held[r.seed] = r.held
+        return replace(self, held=held)
 
     def leaks(self, texts: pa.Array, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Rows of ``texts`` that hold an item, with the item and its score; a pair can come several times."""
+        """Rows of ``texts`` that hold an item, with the item and its best score."""
         sizes = self.sizes
         for chunk in chunks(texts) if len(self.wanted) else []:
             found = words(chunk)
@@ -110,40 +132,52 @@ class Items:
             slack = np.maximum(sizes[item] // 4, 4)
             start = at - self.seeds.place[seed]
             pair, about = found.row[at] * len(sizes) + item, start // slack
-            once = np.lexsort((about, pair))
+            held = self.held[np.searchsorted(self.wanted, np.repeat(runs, high - low))]
+            once = np.lexsort((held, about, pair))
             once = once[(np.diff(pair[once], prepend=-1) != 0) | (np.diff(about[once], prepend=0) != 0)]
-            once = once[np.argsort(sizes[item[once]], kind="stable")]
-            for some in np.array_split(once, -(-len(once) // 512)) if len(once) else []:
-                most = int(sizes[item[some]].max())
-                # As many words as a copy of the wanted score can have too much, on either side.
-                beside = int(np.ceil(MATCH * (1 - least) / -GAP * most)) + max(most // 4, 4)
-                places = start[some][:, None] - beside + np.arange(most + 2 * beside)
-                row = found.row[at[some]]
-                inside = (places >= found.first[row][:, None]) & (places < found.first[row + 1][:, None])
-                near = np.where(inside, plain[np.clip(places, 0, len(plain) - 1)], np.uint64(0))
-                # A score is at most the share of the item's words that the place could match.
-                common = (self.holds[item[some][:, None], _slot(near)] & inside).sum(1)
-                likely = common / sizes[item[some]] >= least
-                some, row, near = some[likely], row[likely], near[likely]
-                padded = np.zeros((len(some), most), np.uint64)
-                for k, i in enumerate(item[some]):
-                    padded[k, : sizes[i]] = self.words[i]
-                score = align(padded, near) / (MATCH * sizes[item[some]])
-                leaked = np.flatnonzero(score >= least)
-                yield chunk.first + row[leaked], item[some][leaked], score[leaked]
+            once = once[np.lexsort((held[once], pair[once]))]
+            rarest = np.diff(pair[once], prepend=-1) != 0
+            which = np.cumsum(rarest) - 1
+            best = np.zeros(len(once))  # of each document and item, in the order of ``which``
+            for turn in (rarest, ~rarest):
+                places = np.flatnonzero(turn)
+                places = places[np.argsort(sizes[item[once[places]]], kind="stable")]
+                for some in np.array_split(places, -(-len(places) // 512)) if len(places) else []:
+                    score = self._align(found, plain, found.row[at[once[some]]], item[once[some]], start[once[some]], np.maximum(least, best[which[some]]), least)
+                    np.maximum.at(best, which[some], score)
+            leaked = once[rarest][best[: rarest.sum()] >= least]
+            yield chunk.first + found.row[at[leaked]], item[leaked], best[: rarest.sum()][best[: rarest.sum()] >= least]
+
+    def _align(self, found: Words, plain: np.ndarray, row: np.ndarray, item: np.ndarray, start: np.ndarray, bar: np.ndarray, least: float) -> np.ndarray:
+        """Scores of items with the words of a row from about ``start`` on; 0 where they can't reach ``bar``."""
+        sizes, most = self.sizes[item], int(self.sizes[item].max())
+        # As many words as a copy of the wanted score can have too much, on either side.
+        beside = int(np.ceil(MATCH * (1 - least) / -GAP * most)) + max(most // 4, 4)
+        places = start[:, None] - beside + np.arange(most + 2 * beside)
+        inside = (places >= found.first[row][:, None]) & (places < found.first[row + 1][:, None])
+        near = np.where(inside, plain[np.clip(places, 0, len(plain) - 1)], np.uint64(0))
+        # A score is at most the share of the item's words that the place could match.
+        common = (self.holds[item[:, None], _slot(near)] & inside).sum(1)
+        likely = np.flatnonzero(common / sizes >= bar)
+        padded = np.zeros((len(likely), most), np.uint64)
+        for k, i in enumerate(item[likely]):
+            padded[k, : self.sizes[i]] = self.words[i]
+        score = np.zeros(len(item))
+        score[likely] = align(padded, near[likely]) / (MATCH * sizes[likely])
+        return score
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(WORD_SLOTS)).astype(int)
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[Items]:
+def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
     """The test items in blocks of about BLOCK_ITEMS, which bounds what the driver and each task hold at once."""
     ordered = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
     blocks = -(-ordered.count() // BLOCK_ITEMS)
     for block in range(blocks):
         rows = ordered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        yield Items.of(rows["item_id"].to_numpy(zero_copy_only=False), rows["text"].to_pylist())
+        yield Items.of(rows["item_id"].to_numpy(zero_copy_only=False), rows["text"].to_pylist()).counted(docs)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
@@ -154,7 +188,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
     found only whole.  The benchmark is worked through in blocks of BLOCK_ITEMS items, each against all documents.
     """
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double")
-    for items in _blocks(benchmark):
+    for items in _blocks(docs, benchmark):
 
         def look(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -168,9 +202,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text holds no test item, with all their columns.
 
-    Every row is judged by its own text, whatever its id, and read once.
+    Every row is judged by its own text, whatever its id.
     """
-    for items in _blocks(benchmark):
+    for items in _blocks(docs, benchmark):
 
         def keep(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -7,7 +7,7 @@ Copies of one text, edited ones included, count as one text, so that copying a d
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.storage import stored
@@ -25,21 +25,42 @@ BARE = (r"[A-Za-z0-9+/_=-]{24,}", 0, 24)
 BANDS, BAND_VALUES = 8, 3
 
 
-def _spans(number: int, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Array of (start, number, end, kind, value) of all matches whose value is long enough; places are code points."""
+PIECES = "array<struct<number:int,index:int,gap:int,size:int,value:string>>"
+
+
+def _pieces(number: int, pattern: str, group: int, least: int, mixed: bool = False) -> Column:
+    """All matches in order, each with the text's length since the last one; value is the hash of a candidate, else null."""
     p = F.lit(pattern)
-    matches = F.regexp_extract_all("text", p, F.lit(0))
-    walk = F.aggregate(
-        F.arrays_zip(F.split("text", pattern, -1).alias("gap"), matches.alias("match"), F.regexp_extract_all("text", p, F.lit(group)).alias("value")),
-        F.expr("struct(0 as at, cast(array() as array<struct<start:int,number:int,end:int,kind:string,value:string>>) as spans)"),
-        lambda acc, m: F.when(m["match"].isNull(), acc).otherwise(F.struct(
-            (acc["at"] + F.length(m["gap"]) + F.length(m["match"])).alias("at"),
-            F.concat(acc["spans"], F.array(F.struct(
-                (acc["at"] + F.length(m["gap"])).alias("start"), F.lit(number).alias("number"),
-                (acc["at"] + F.length(m["gap"]) + F.length(m["match"])).alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value")))).alias("spans"))),
-        lambda acc: F.filter(acc["spans"], lambda s: F.length(s["value"]) >= least))
-    none = F.expr("cast(array() as array<struct<start:int,number:int,end:int,kind:string,value:string>>)")
-    return F.when(F.col("text").rlike(pattern), walk).otherwise(none)
+    parts = F.arrays_zip(F.split("text", pattern, -1).alias("gap"), F.regexp_extract_all("text", p, F.lit(0)).alias("match"),
+                         F.regexp_extract_all("text", p, F.lit(group)).alias("value"))
+    candidate = lambda v: (F.length(v) >= least) & ((v.rlike("[0-9]") & v.rlike("[A-Za-z]")) if mixed else F.lit(True))
+    pieces = F.transform(F.filter(parts, lambda m: m["match"].isNotNull()), lambda m, i: F.struct(
+        F.lit(number).alias("number"), i.alias("index"), F.length(m["gap"]).alias("gap"), F.length(m["match"]).alias("size"),
+        F.when(candidate(m["value"]), F.sha2(m["value"], 256)).alias("value")))
+    return F.when(F.col("text").rlike(pattern), pieces).otherwise(F.array()).cast(PIECES)
+
+
+def _placed(found: DataFrame) -> DataFrame:
+    """One row for each candidate with its place in the text, in code points.
+
+    A bare value that another pattern has found already, with the name before it, isn't counted again.  Matches of one
+    pattern don't overlap, so only the last one that starts before a value's end can cover it.
+    """
+    bare = len(PATTERNS)
+    so_far = Window.partitionBy("row", "number").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
+    spans = (found.where(F.size("pieces") > 0).select("row", "repository", "owner", F.inline("pieces"))
+             .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int"))
+             .withColumn("start", F.col("end") - F.col("size")).where("value is not null"))
+    is_bare = F.col("number") == bare
+    before = Window.partitionBy("row").orderBy(F.when(is_bare, F.col("end")).otherwise(F.col("start")), F.when(is_bare, 0).otherwise(1)).rowsBetween(Window.unboundedPreceding, 0)
+    for i in range(bare):
+        spans = spans.withColumn(f"_last{i}", F.last(F.when(F.col("number") == i, F.struct("start", "end")), ignorenulls=True).over(before))
+    covered = F.lit(False)
+    for i, kind in enumerate(PATTERNS):
+        last = F.col(f"_last{i}")
+        covered = covered | F.coalesce((last["end"] >= F.col("end")) & (F.lit(kind == "assign") | (last["start"] <= F.col("start"))), F.lit(False))
+    kind = F.element_at(F.array(*[F.lit(k) for k in [*PATTERNS, "bare"]]), F.col("number") + 1)
+    return spans.where(~is_bare | ~covered).select("row", "repository", "owner", "number", kind.alias("kind"), "start", "end", "value")
 
 
 def _listed(spans: Column) -> Column:
@@ -51,14 +72,14 @@ def _with_bands(found: DataFrame) -> DataFrame:
     later = lambda k: F.slice("words", k, F.greatest(F.size("words"), F.lit(0)))
     least = lambda k: F.array_min(F.transform("runs", lambda run: F.xxhash64(run, F.lit(k))))
     bands = [F.xxhash64(F.lit(b), *[least(b * BAND_VALUES + k) for k in range(BAND_VALUES)]) for b in range(BANDS)]
-    return (found.withColumn("words", F.when(F.size("base") + F.size("bare") > 0, F.split(F.lower("text"), r"\s+")))
+    return (found.withColumn("words", F.when(F.exists("pieces", lambda m: m["value"].isNotNull()), F.split(F.lower("text"), r"\s+")))
             .withColumn("runs", F.transform(F.arrays_zip("words", later(2).alias("second"), later(3).alias("third")), lambda run: F.xxhash64(run)))
             .withColumn("bands", F.when(F.col("runs").isNotNull(), F.array(*bands))).drop("words", "runs"))
 
 
 def _distinct_texts(candidates: DataFrame) -> DataFrame:
     """value and texts: how many texts hold it, copies counted once.  A text counts if no earlier row shares a band with it."""
-    firsts = (candidates.select(F.col("span.value").alias("value"), "row", F.explode("bands").alias("band"))
+    firsts = (candidates.select("value", "row", F.explode("bands").alias("band"))
               .groupBy("value", "band").agg(F.min("row").alias("row")))
     return firsts.groupBy("value", "row").agg(F.count("*").alias("n")).where(F.col("n") == BANDS).groupBy("value").agg(F.count("*").alias("texts"))
 
@@ -71,27 +92,24 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     value is no example).  An example is held by more than ``max_owners`` owners and in more than ``max_repositories``
     repositories, with as many texts that aren't copies of each other.  A null repository or owner counts as one of its own.
     """
-    base = F.concat(*[_spans(i, kind, *p) for i, (kind, p) in enumerate(PATTERNS.items())])
-    # What a pattern above has found already, with the name before it, isn't counted again.
-    known = lambda s: F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] >= s["end"]) & ((b["kind"] == "assign") | (b["start"] <= s["start"])))
-    bare = F.filter(_spans(len(PATTERNS), "bare", *BARE), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~known(s))
     texts = docs.select("doc_id", F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    hashed = lambda spans: F.transform(spans, lambda s: s.withField("value", F.sha2(s["value"], 256)))
-    scanned = (texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", "text", base.alias("base"))
-               .withColumn("bare", hashed(bare)).withColumn("base", hashed(F.col("base"))))
+    pieces = F.concat(*[_pieces(i, *p) for i, p in enumerate(PATTERNS.values())], _pieces(len(PATTERNS), *BARE, mixed=True))
+    scanned = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", "text", pieces.alias("pieces"))
     found = stored(_with_bands(scanned).drop("text"), "candidates")
+    candidates = stored(_placed(found), "secret-spans")
 
-    candidates = found.select("row", "repository", "owner", "bands", F.explode(F.concat("base", "bare")).alias("span"))
-    holders = candidates.groupBy(F.col("span.value").alias("value"), "repository", "owner").agg(F.lit(1).alias("one"))
+    holders = candidates.groupBy("value", "repository", "owner").agg(F.lit(1).alias("one"))
     by_owner = holders.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     owners = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     example = (F.least("owners", "texts") > max_owners) & (F.least("repositories", "texts") > max_repositories)
-    live_values = owners.join(_distinct_texts(candidates), "value").where(~example).select("value")
-    live = (candidates.drop("bands").join(live_values, F.col("span.value") == F.col("value"))
-            .groupBy("row").agg(F.count("*").alias("n_live"), F.collect_list(F.when(F.col("span.kind") == "bare", F.col("span"))).alias("added")))
-    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return (found.join(live, "row", "left")
-            .select("doc_id", *[count(k) for k in PATTERNS], _listed(F.col("base")).alias("base"),
-                    _listed(F.when(F.col("added").isNull(), F.col("base")).otherwise(F.concat("base", "added"))).alias("spans"),
+    banded = candidates.select("value", "row").distinct().join(found.where("bands is not null").select("row", "bands"), "row")
+    live_values = owners.join(_distinct_texts(banded), "value").where(~example).select("value", F.lit(True).alias("live"))
+    span, base = F.struct("start", "number", "end", "kind"), F.col("kind") != "bare"
+    told = candidates.join(live_values, "value", "left").groupBy("row").agg(
+        *[F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in PATTERNS], F.count("live").alias("n_live"),
+        _listed(F.collect_list(F.when(base, span))).alias("base"), _listed(F.collect_list(F.when(base | F.col("live"), span))).alias("spans"))
+    counts, lists = [f"n_{kind}" for kind in PATTERNS], ["base", "spans"]
+    return (found.select("row", "doc_id").join(told, "row", "left")
+            .select("doc_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], *[F.coalesce(c, F.lit("")).alias(c) for c in lists],
                     F.coalesce("n_live", F.lit(0)).alias("n_live")))

@@ -111,6 +111,20 @@ def test_secrets(spark):
     assert got[2].spans == "bare:0:27" and got[3].spans == got[4].spans == got[6].spans == ""  # the value of several owners is an example
 
 
+def test_bare_values_that_other_patterns_cover(spark):
+    from adtally.llm.secret_scan import BARE, PATTERNS, scan_secrets
+    rng = random.Random(21)
+    parts = ["Ab1" * 9, "token=" + "Zz9" * 9, "0f" * 17, "AKIA" + "Q7" * 9, " ", " ", "=", "x", "é ", "secret: short "]  # made up
+    texts = [(i, "".join(rng.choice(parts) for _ in range(rng.randint(1, 9))), f"s{i}") for i in range(200)]
+    got = {r.doc_id: r for r in scan_secrets(frame(spark, texts), max_owners=10**6).collect()}
+    for i, t, _ in texts:
+        base = [(m.start(), k, m.end(), kind) for k, (kind, (p, g, n)) in enumerate(PATTERNS.items()) for m in re.finditer(p, t) if len(m[g]) >= n]
+        bare = [(m.start(), 3, m.end(), "bare") for m in re.finditer(BARE[0], t) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
+                and not any(b[0] < m.end() <= b[2] and (b[3] == "assign" or b[0] <= m.start()) for b in base)]
+        told = lambda spans: ",".join(f"{kind}:{a}:{b}" for a, _, b, kind in sorted(spans))
+        assert (got[i].base, got[i].spans) == (told(base), told(base + bare)), t
+
+
 def test_secrets_of_one_letter_case(spark):
     from adtally.llm.secret_scan import scan_secrets
     lower, upper = "k3y" * 9, "K3Y" * 9  # made up
