@@ -48,7 +48,8 @@ def _limited() -> Column:
 
 def charge_log(clicks: DataFrame, cap: int) -> DataFrame:
     """What a batch of new, distinct clicks adds to the log."""
-    c = clicks.select(F.to_date("clicked_at").alias("day"), *KEYS[1:], "clicked_at", "click_id",
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("clicked_at") / 86400).cast("int"))  # in UTC, whatever the session's zone
+    c = clicks.select(day.alias("day"), *KEYS[1:], "clicked_at", "click_id",
                       F.coalesce(F.col("click_spend").cast("decimal(30,12)"), F.lit(0)).cast("decimal(30,12)").alias("spend"))
     # Without a cap the clicks' sum is enough; it stands in the row of the count.
     counts = c.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("clicks"),
