@@ -225,3 +225,28 @@ def category_response(exposures: DataFrame, tree: DataFrame, clicks: DataFrame,
     return counts.join(names, "category_id", "left").select(
         "advertiser_id", "category_id", "category_name", "users", "clickers",
         (F.col("clickers") / F.col("users")).alias("response_rate"))
+
+
+def audience_overlap(exposures: DataFrame, widest: int = 1000) -> DataFrame:
+    """Users shared by each two advertisers that share any, and their share of both audiences together.
+
+    Users are kept as bits, 64 neighbouring ids to a number, so two advertisers
+    are compared once per block of users instead of once per user.  Blocks with
+    over ``widest`` advertisers are split over several tasks.
+    """
+    seen = exposures.where(F.col("user_id").isNotNull() & F.col("advertiser_id").isNotNull())
+    bit = F.expr("shiftleft(1L, CAST(user_id & 63 AS INT))")
+    blocks = seen.groupBy("advertiser_id", F.shiftright("user_id", 6).alias("block")).agg(F.bit_or(bit).alias("bits"))
+    sizes = blocks.groupBy("advertiser_id").agg(F.sum(F.bit_count("bits")).alias("users"))
+    parts = blocks.groupBy("block").agg(F.ceil(F.count("bits") / widest).cast("int").alias("parts")).where("parts > 1")
+    split = blocks.join(parts, "block", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    left = split.withColumn("part", F.pmod(F.xxhash64("advertiser_id"), "parts").cast("int")).drop("parts")
+    right = split.select("block", F.col("advertiser_id").alias("other_id"), F.col("bits").alias("other_bits"),
+                         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    both = F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))
+    shared = (left.join(right, ["block", "part"]).where((F.col("advertiser_id") < F.col("other_id")) & (both > 0))
+              .groupBy("advertiser_id", "other_id").agg(F.sum(both).alias("shared")))
+    others = sizes.select(F.col("advertiser_id").alias("other_id"), F.col("users").alias("other_users"))
+    return shared.join(sizes, "advertiser_id").join(others, "other_id").select(
+        "advertiser_id", "other_id", "shared", "users", "other_users",
+        (F.col("shared") / (F.col("users") + F.col("other_users") - F.col("shared"))).alias("overlap"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.json_text import number, whole_json
+from ..functions.money import DOLLAR_SUM, dollars_sum
 
 # User agents of the synthetic monitors that probe the pixel endpoint.
 DEFAULT_BOT_AGENTS = ("Acme Uptime Synthetic Probe", "Acme Browser Regression Suite")
@@ -379,3 +380,30 @@ def click_refunds(log: DataFrame, served: DataFrame, cap: int = DEFAULT_CAP) ->
     return billable.select(*group, "clicks_before", "clicks_after", F.round("_before", 6).alias("revenue_before"),
                            F.round("_after", 6).alias("revenue_after"),
                            F.round(F.col("_before") - F.col("_after"), 6).alias("refund"))
+
+
+def revenue_gap_daily(impressions: DataFrame, capped: DataFrame, served: DataFrame, flights: DataFrame,
+                      deltas: DataFrame) -> DataFrame:
+    """Revenue of the logged events per day and flight, beside the revenue accrued, and the gap between them.
+
+    Whether an event earns anything depends on its kind, day, flight and campaign
+    alone, so events are summed before they meet the served flights.  Deltas of
+    unknown flights stand under a NULL flight.
+    """
+    group = ["date_key", "flight_id", "campaign_id", "rate_type_id"]
+    events = (impressions.select("date_key", "flight_id", "campaign_id", F.lit("1").alias("rate_type_id"), F.col("impression_spend").alias("spend"))
+              .unionByName(capped.select("date_key", "flight_id", "campaign_id", F.lit("2").alias("rate_type_id"), F.col("click_spend").alias("spend"))))
+    e = events.groupBy(*group).agg(_exact_sum(F.coalesce("spend", F.lit(0.0))).alias("logged")).alias("e")
+    f = served.alias("f")
+    same = [F.col(f"e.{k}") == F.col(f"f.{k}") for k in group[1:]]
+    logged = e.join(f, [*same, F.col("f.start_date") <= F.col("e.date_key"), F.col("e.date_key") <= F.col("f.end_date")], "left_semi")
+
+    per_day = deltas.groupBy("flight_id", F.to_date("created_at").cast("string").alias("date_key")).agg(dollars_sum(F.col("revenue")).alias("accrued"))
+    names = flights.select("flight_id", F.col("external_id").cast("string").alias("_external"))
+    accrued = per_day.join(names, "flight_id", "left").select("date_key", F.col("_external").alias("flight_id"), "accrued")
+
+    rows = logged.select("date_key", "flight_id", "logged").unionByName(accrued, allowMissingColumns=True)
+    sums = rows.groupBy("date_key", "flight_id").agg(F.coalesce(_exact_sum(F.col("logged")), F.lit(0.0)).alias("logged"),
+                                                     F.coalesce(dollars_sum(F.col("accrued")), F.lit(0)).cast(DOLLAR_SUM).alias("accrued"))
+    return sums.select("date_key", "flight_id", F.round("logged", 6).alias("logged"), "accrued",
+                       F.round(F.col("accrued").cast("double") - F.col("logged"), 6).alias("gap"))

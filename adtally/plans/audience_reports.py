@@ -101,3 +101,8 @@ def category_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return A.category_response(t.audience_exposures, t.category_tree, session_clicks_from_log(t.pixel_hits),
                                t.served_flights)
+
+
+def audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which advertisers reach the same people."""
+    return A.audience_overlap(Tables(spark, tables_dir).audience_exposures)

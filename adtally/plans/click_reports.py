@@ -89,3 +89,9 @@ def click_refund_report(spark: SparkSession, tables_dir: str, cap: int = C.DEFAU
     """What click bursts overcharged per day and flight."""
     t = Tables(spark, tables_dir)
     return C.click_refunds(t.click_log, t.served_flights, cap)
+
+
+def revenue_gap_daily(spark: SparkSession, tables_dir: str, cap: int = C.DEFAULT_CAP) -> DataFrame:
+    """Which flights and days earned money that the logs don't explain."""
+    t = Tables(spark, tables_dir)
+    return C.revenue_gap_daily(t.ad_impressions, C.capped_clicks_zone_exact(sessions(t), cap), t.served_flights, t.flights, t.revenue_deltas)

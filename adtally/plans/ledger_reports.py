@@ -12,8 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import aging
 from ..operators import ledger as L
 from ..operators import reconcile as R
+from ..session import work_dir
+from ..sources.sinks import write_csv_report
 from ..sources.tables import Tables
 
 # Default report parameters.  Region lists are ordered: the first listed
@@ -153,3 +156,13 @@ def overage_vs_reported(spark: SparkSession, tables_dir: str, month=DEFAULT_REPO
     t = Tables(spark, tables_dir)
     reported = R.reported_flight_spend(_server_revenue_daily(spark, tables_dir), month)
     return R.overage_vs_reported(t.flights, postings(t), t.revenue_deltas, reported, month)
+
+
+def funds_aging_run(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """What is left of each credit, oldest used first; the money left per owner, fund and month is written as a report.
+
+    The report goes to ``report_path``, by default a new folder under the session's shared checkpoint folder.
+    """
+    rows = aging.funds_aging(postings(Tables(spark, tables_dir))).checkpoint(eager=True)
+    write_csv_report(aging.unspent_by_month(rows), report_path or work_dir(spark, "funds-aging"), sep="|")
+    return rows

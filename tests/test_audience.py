@@ -40,3 +40,12 @@ def test_unused_categories_appear_once_with_null_advertiser(spark):
     assert rows["Unused"].advertiser_id is None and rows["Unused"].category_id is None
     assert rows["Root"].parent_name == "Root" and rows["Used"].parent_name == "Root"
     assert len(rows) == 3
+
+
+def test_overlap_counts_shared_users_once_also_in_wide_blocks(spark):
+    audiences = {1: {-1, 0, 63, 64, 2**62}, 2: {-1, 63, 64}, 3: {64}, 4: {5000}, 5: {0, 63, -1, 64, 2**62}}  # made up for the test
+    rows = [{"date_key": d, "advertiser_id": a, "flight_id": 1, "user_id": u} for a, users in audiences.items() for u in users for d in "xy"]
+    want = {(a, b, len(x & y), len(x), len(y), len(x & y) / len(x | y))
+            for a, x in audiences.items() for b, y in audiences.items() if a < b and x & y}
+    for widest in (1000, 1):
+        assert {tuple(r) for r in A.audience_overlap(table(spark, "audience_exposures", rows), widest).collect()} == want
