@@ -68,6 +68,11 @@ def boundary_cells(boundaries: DataFrame, cell_size: float = 1.0) -> DataFrame:
             .select("cx", "cy", "country_code", "state", "ring"))
 
 
+def is_finite(v: Column) -> Column:
+    """Whether a coordinate is a number that a place can have."""
+    return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+
+
 def locate_regions(regions: DataFrame, boundaries: DataFrame, region_ids=None,
                    cell_size: float = 1.0) -> DataFrame:
     """Country and state of every region's point, NULL where it has no location or no match.
@@ -117,8 +122,7 @@ def outline_cells(outlines: DataFrame) -> DataFrame:
     its cells only with places nearby.  Rings under three corners or with a
     corner that is not finite are left out.
     """
-    finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    o = outlines.where((F.size("ring") >= 3) & F.forall("ring", lambda p: finite(p.x) & finite(p.y)))
+    o = outlines.where((F.size("ring") >= 3) & F.forall("ring", lambda p: is_finite(p.x) & is_finite(p.y)))
     xs, ys = F.transform("ring", lambda p: p.x), F.transform("ring", lambda p: p.y)
     o = o.select("*", F.array_min(xs).alias("_low_x"), F.array_max(xs).alias("_high_x"),
                  F.array_min(ys).alias("_low_y"), F.array_max(ys).alias("_high_y"))
@@ -138,10 +142,9 @@ def map_regions(features: DataFrame) -> DataFrame:
     smallest feature_id among those holding the point counts.  A region without
     a usable point misses its location, any other can miss country and state.
     """
-    finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
     regions = features.where(F.col("kind") == "region").select(
         F.col("feature_id").alias("region_id"), F.col("longitude").alias("x"), F.col("latitude").alias("y"),
-        (finite("longitude") & finite("latitude")).alias("located"))
+        (is_finite(F.col("longitude")) & is_finite(F.col("latitude"))).alias("located"))
     cells = outline_cells(features.where(F.col("kind") == "boundary").select("feature_id", "country_code", "state", "ring"))
     # A point looks into its cell on each grid in use; there are at most a few dozen grids.
     grids = F.broadcast(cells.select("level").distinct())

@@ -1,9 +1,6 @@
--- Lines for one adjustment request per organization (see requests.py for the batch).
+-- Two lines for each adjustment request in the ledger inbox that can be met.
 WITH req AS (
-  SELECT org_id AS request_id, org_id, CASE WHEN org_id % 3 = 0 THEN 'cash' ELSE 'promo' END AS fund,
-         CAST(((org_id % 5) - 2) * 2500 AS DECIMAL(20,10)) AS amount,
-         'Manual adjustment for organization ' || CAST(org_id AS VARCHAR) AS description
-  FROM organizations
+  SELECT request_id, org_id, fund, amount, description FROM ledger_inbox WHERE kind = 'adjustment'
 ), acc AS (
   SELECT r.*, (SELECT min(account_id) FROM ledger_accounts a WHERE a.owner_type = 'organization'
                AND a.owner_id = r.org_id AND a.fund = r.fund) AS org_acc,

@@ -1,5 +1,7 @@
-"""Geography jobs over a folder holding ``regions``, ``boundaries``, ``region_places``,
-``places`` and ``postal_shapes`` tables.
+"""Geography jobs: regions placed on the map, and their postal areas.
+
+Regions are placed from the ``map_features`` table.  Postal areas come from
+``regions``, ``region_places``, ``places`` and ``postal_shapes``.
 
 Each function takes ``(spark, tables_dir)`` plus keyword parameters and
 returns a lazy DataFrame; ``dissolve_regions`` can also store its result.
@@ -19,8 +21,12 @@ from ..sources.tables import Tables
 
 
 def locate_regions(spark: SparkSession, tables_dir: str, region_ids=None, cell_size: float = 1.0) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return G.locate_regions(t.regions, t.boundaries, region_ids, cell_size)
+    """Country and state of the regions on the map, each beside its point; a point that isn't finite is none."""
+    features = Tables(spark, tables_dir).map_features
+    regions = features.where(F.col("kind") == "region").select(
+        F.col("feature_id").alias("region_id"), *[F.when(G.is_finite(F.col(c)), F.col(c)).alias(c) for c in ("latitude", "longitude")])
+    outlines = features.where((F.col("kind") == "boundary") & F.forall("ring", lambda p: G.is_finite(p.x) & G.is_finite(p.y)))
+    return G.locate_regions(regions, outlines, region_ids, cell_size)
 
 
 def regions_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,10 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import corrections as E
 from ..operators import inbox as I
+from ..sources.tables import Tables
 from .correction_runs import Batch, Ledger
 
 
+def adjustment_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balanced journal lines for the stored adjustment requests; those that can't be met have none."""
+    t = Tables(spark, tables_dir)
+    requests = t.ledger_inbox.where(F.col("kind") == I.ADJUSTMENT).select("request_id", "org_id", "fund", "amount", "description")
+    return E.adjustment_entries(requests, t.ledger_accounts)
+
+
 def fund_request_run(spark: SparkSession, tables_dir: str, batch_id: str | None = None, dry_run: bool = True,
                      journal_store: str | None = None) -> DataFrame:
     """Decide all stored adjustment and sweep requests, and post one entry for each accepted one.

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["organizations", "campaigns", "flights", "ledger_accounts", "journal_lines", "revenue_deltas",
-          "pixel_hits", "ad_impressions", "served_flights", "ad_zones", "audience_exposures", "category_tree"]
+          "pixel_hits", "ad_impressions", "served_flights", "ad_zones", "audience_exposures", "category_tree", "ledger_inbox"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from helpers import table
 from pyspark.sql import Row
 
 from adtally.operators import geography as G
@@ -218,7 +219,11 @@ def test_folder_jobs_read_declared_tables(spark, scratch, located_case):
     from adtally.plans import geography_reports as GR
     rows, _ = located_case
     regions_df(spark, rows).write.parquet(os.path.join(scratch, "regions.parquet"))
-    spark.createDataFrame(BOUNDARIES, SCHEMAS["boundaries"]).write.parquet(os.path.join(scratch, "boundaries.parquet"))
+    places = [dict(feature_id=r["region_id"], kind="region", latitude=r["latitude"], longitude=r["longitude"])
+              for r in map(Row.asDict, regions_df(spark, rows).collect())]
+    outlines = [dict(r.asDict(), feature_id=10_000 + i, kind="boundary")
+                for i, r in enumerate(spark.createDataFrame(BOUNDARIES, SCHEMAS["boundaries"]).collect())]
+    table(spark, "map_features", places + outlines).write.parquet(os.path.join(scratch, "map_features.parquet"))
     spark.createDataFrame([(1, 10), (2, 10), (2, 11)], SCHEMAS["region_places"]) \
         .write.parquet(os.path.join(scratch, "region_places.parquet"))
     spark.createDataFrame([(10, "10001", "zipcode", "US"), (11, "10002", "zipcode", "US")], SCHEMAS["places"]) \

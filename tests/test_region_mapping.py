@@ -7,7 +7,7 @@ import random
 from helpers import data_root, table
 
 from adtally.operators.geography import map_regions, outline_cells
-from adtally.plans.geography_reports import region_mapping_run
+from adtally.plans.geography_reports import locate_regions, region_mapping_run
 
 
 def holds(ring, x, y):
@@ -66,3 +66,10 @@ def test_stored_map_and_its_lists(spark, scratch):
     assert sorted(by_state) == sorted((v[1], i) for i, v in mapped.items() if v[1])
     misses = [tuple(r) for r in spark.read.parquet(f"{scratch}/map/misses").collect()]
     assert sorted(misses) == sorted((m, i) for i, v in mapped.items() for m in v[2])
+
+
+def test_regions_beside_their_points_lie_in_the_mapped_states(spark, scratch):
+    tables = f"{data_root()}/sf0.001"
+    mapped = {r.region_id: (r.country, r.state) for r in region_mapping_run(spark, tables, f"{scratch}/map").collect()}
+    lower = lambda code: code and code.lower()
+    assert {r.region_id: (lower(r.country_code), lower(r.state)) for r in locate_regions(spark, tables).collect()} == mapped
