@@ -248,18 +248,15 @@ def boundary_edges(areas: DataFrame, precision: float = 1e-6) -> DataFrame:
     appears once in each direction and cancels; the remaining edges keep the
     union's interior on their left (holes run clockwise).
     """
-    prev_differs = lambda p, i: F.when(i == 0, F.lit(True)).otherwise(p != F.col("ring")[i - 1])
-    last_repeats = (F.size("ring") > 1) & (F.col("ring")[0] == F.element_at("ring", -1))
-    rings = (areas.select("region_name", _snap(F.col("ring"), precision).alias("ring"))
-             .select("region_name", F.filter("ring", prev_differs).alias("ring"))
-             .select("region_name", F.when(last_repeats, F.slice("ring", F.lit(1), F.size("ring") - 1))
-                     .otherwise(F.col("ring")).alias("ring"))
-             .where(F.size("ring") >= 3)
-             .select("region_name", "ring", _twice_area(F.col("ring")).alias("area2"))
-             .where(F.col("area2") != 0)
-             .select("region_name", F.when(F.col("area2") < 0, F.reverse("ring")).otherwise(F.col("ring"))
-                     .alias("ring"))
-             .select("region_name", _rotate_to_smallest(F.col("ring")).alias("ring"))
+    # A list of the ring alone: each step gets the ring as the step before left it.  As columns of their own the steps would
+    # be merged into one expression that computes the earlier ones again for every vertex of every later one.
+    ring = F.array(_snap(F.col("ring"), precision))
+    ring = F.transform(ring, lambda r: F.filter(r, lambda p, i: F.when(i == 0, F.lit(True)).otherwise(p != r[i - 1])))
+    ring = F.transform(ring, lambda r: F.when((F.size(r) > 1) & (r[0] == F.element_at(r, -1)),
+                                              F.slice(r, F.lit(1), F.size(r) - 1)).otherwise(r))
+    ring = F.filter(F.filter(ring, lambda r: F.size(r) >= 3), lambda r: _twice_area(r) != 0)
+    ring = F.transform(ring, lambda r: F.when(_twice_area(r) < 0, F.reverse(r)).otherwise(r))
+    rings = (areas.select("region_name", F.explode(F.transform(ring, _rotate_to_smallest)).alias("ring"))
              .dropDuplicates(["region_name", "ring"]))
     n = F.size("ring")
     edges = rings.select("region_name", F.explode(F.transform(

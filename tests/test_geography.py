@@ -1,5 +1,6 @@
 """Geography operators against brute-force versions on small hand-built shapes."""
 
+import math
 import random
 
 import pytest
@@ -207,6 +208,22 @@ def test_dissolve_random_cells(spark):
     check_dissolve(spark, named)
 
 
+def many_corners(spark, n=400):
+    """An area with n corners: too many for work that grows with a high power of them."""
+    pts = [(round(math.cos(2 * math.pi * i / n), 6), round(math.sin(2 * math.pi * i / n), 6)) for i in range(n)]
+    areas = spark.createDataFrame([("round", ring(*pts[::-1]))], "region_name string, ring array<struct<x:double,y:double>>")
+    return areas, sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(pts, pts[1:] + pts[:1])) / 2
+
+
+def test_area_snaps_each_corner_once(spark):
+    areas, area = many_corners(spark)
+    dissolved = G.dissolved_area(areas)
+    assert dissolved._jdf.queryExecution().optimizedPlan().toString().count("round(") == 2  # x and y
+    found = dissolved.collect()
+    assert [(r.region_name, r.boundary_edges) for r in found] == [("round", 400)]
+    assert found[0].area == pytest.approx(area)
+
+
 def test_locate_is_an_equi_join(spark, located_case):
     _, located = located_case
     plan = located._jdf.queryExecution().executedPlan().toString()
