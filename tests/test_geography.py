@@ -224,6 +224,14 @@ def test_area_snaps_each_corner_once(spark):
     assert found[0].area == pytest.approx(area)
 
 
+def test_dissolve_ring_with_many_corners(spark):
+    areas, area = many_corners(spark)
+    assert G.boundary_edges(areas)._jdf.queryExecution().optimizedPlan().toString().count("round(") == 2  # x and y
+    verts = G.dissolve_regions(areas).collect()
+    assert sorted(v.vertex_no for v in verts) == list(range(1, 401))
+    assert {v.kind for v in verts} == {"outer"} and verts[0].ring_area == pytest.approx(area)
+
+
 def test_locate_is_an_equi_join(spark, located_case):
     _, located = located_case
     plan = located._jdf.queryExecution().executedPlan().toString()
