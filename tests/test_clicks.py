@@ -4,6 +4,8 @@ from helpers import click_url, hit, table
 from pyspark.sql import functions as F
 
 from adtally.operators import clicks as C
+from adtally.plans.click_reports import custom_daily_report
+from adtally.sources.tables import SCHEMAS
 
 
 def payload(session="s1", zone=1, region=3, **kw):
@@ -133,3 +135,18 @@ def test_capped_clicks_match_the_rule_on_mixed_sessions(spark):
         C.SESSION_CLICK_SCHEMA)
     got = Counter(tuple(r) for r in C.capped_clicks(df).select(*C.CAPPED_COLUMNS).collect())
     assert got == brute_capped(rows)
+
+
+def parses(node):
+    """Hashes of the first shuffles after each parsing of payloads; equal ones run once."""
+    below = [p for i in range(node.children().size()) for p in parses(node.children().apply(i))]
+    return below or ([node.semanticHash()] if node.nodeName() == "Exchange" and "from_json" in node.toString() else [])
+
+
+def test_report_parses_the_log_once(spark, scratch):
+    """The branches of the capping rule share one parsing, whatever filters later joins push down."""
+    for name in ("pixel_hits", "ad_impressions", "served_flights", "ad_zones"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    plan = custom_daily_report(spark, scratch)._jdf.queryExecution().executedPlan().initialPlan()
+    found = parses(plan)
+    assert len(found) > 1 and len(set(found)) == 1
