@@ -4,7 +4,7 @@ from helpers import click_url, hit, table
 from pyspark.sql import functions as F
 
 from adtally.operators import clicks as C
-from adtally.plans.click_reports import custom_daily_report
+from adtally.plans.click_reports import custom_daily_report, revenue_daily
 from adtally.sources.tables import SCHEMAS
 
 
@@ -150,3 +150,10 @@ def test_report_parses_the_log_once(spark, scratch):
     plan = custom_daily_report(spark, scratch)._jdf.queryExecution().executedPlan().initialPlan()
     found = parses(plan)
     assert len(found) > 1 and len(set(found)) == 1
+
+
+def test_daily_revenue_parses_the_log_once(spark, scratch):
+    for name in ("pixel_hits", "ad_impressions", "served_flights", "ad_zones"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    found = parses(revenue_daily(spark, scratch)._jdf.queryExecution().executedPlan().initialPlan())
+    assert len(found) > 1 and len(set(found)) == 1
