@@ -292,7 +292,7 @@ def _successors(edges: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Write one doubling round to the shared checkpoint folder, cutting its lineage."""
+    """Write the edges or one doubling round to the shared checkpoint folder, cutting their lineage."""
     return df.checkpoint(eager=True)
 
 
@@ -309,7 +309,7 @@ def chain_rings(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     executor recomputes one round, not the whole chain.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    succ = _successors(edges)
+    succ = _successors(_cut(edges))  # stored first: both sides of the join of successors read them
     state = _cut(succ.select("region_name", "edge", "next", F.col("edge").alias("lab"),
                              F.lit(0).cast("long").alias("off"), F.lit(False).alias("full")))
     span = 1

@@ -6,6 +6,7 @@ import random
 import pytest
 from helpers import table
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from adtally.operators import geography as G
 from adtally.sources.tables import SCHEMAS
@@ -232,6 +233,18 @@ def test_dissolve_ring_with_many_corners(spark):
     assert {v.kind for v in verts} == {"outer"} and verts[0].ring_area == pytest.approx(area)
 
 
+def test_dissolve_reads_each_area_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(name):
+        read.add(1)
+        return name
+    areas = areas_df(spark, {"block": [(0, 0), (1, 0), (1, 1)]})
+    verts = G.dissolve_regions(areas.withColumn("region_name", noted("region_name"))).collect()
+    assert len(verts) == 8 and read.value == 3
+
+
 def test_locate_is_an_equi_join(spark, located_case):
     _, located = located_case
     plan = located._jdf.queryExecution().executedPlan().toString()
