@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import data_root
+from helpers import click_url, data_root, hit, table
+from test_clicks import parses, payload
 import oracle
 from adtally.operators import clicks as C
 from adtally.plans import click_reports
@@ -111,6 +112,22 @@ def test_revenue_stream_stopped_while_writing_equals_the_daily_report(spark, scr
               click_reports.revenue_daily(spark, staged))
 
 
+def test_revenue_stream_parses_stored_clicks_once(spark, scratch, monkeypatch):
+    """The branches of the capping rule share one parsing of the stored hits."""
+    rows = {"pixel_hits": [hit(click_url(payload()))]}  # a click made up for the test
+    for name in ("pixel_hits", "ad_impressions", "served_flights", "ad_zones"):
+        table(spark, name, rows.get(name, [])).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    plans, write = [], S.overwrite_days
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().initialPlan())
+        write(df, *args)
+    monkeypatch.setattr(S, "overwrite_days", noted)
+    S.revenue_stream_daily(spark, scratch, out_dir=os.path.join(scratch, "out"))
+    found = parses(plans[0])
+    assert len(plans) == 1 and len(found) > 1 and len(set(found)) == 1
+
+
 def test_delta_stream_stopped_after_writing_counts_no_row_twice(spark, scratch, monkeypatch):
     staged = staged_tables(spark, scratch, ["revenue_deltas"])
     out = os.path.join(scratch, "out")
