@@ -157,3 +157,27 @@ def test_daily_revenue_parses_the_log_once(spark, scratch):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
     found = parses(revenue_daily(spark, scratch)._jdf.queryExecution().executedPlan().initialPlan())
     assert len(found) > 1 and len(set(found)) == 1
+
+
+def test_only_clicks_beside_a_burst_are_ordered(spark):
+    """The window for the first clicks of a burst comes after the join that drops sessions without one."""
+    def windows(node):
+        below = [w for i in range(node.children().size()) for w in windows(node.children().apply(i))]
+        return below + ([node.toString()] if node.nodeName() == "Window" else [])
+
+    found = windows(C.capped_clicks(clicks_df(spark, [("a", 1, 7)]))._jdf.queryExecution().optimizedPlan())
+    assert found and all("Join Inner" in w for w in found)
+
+
+def test_payloads_are_decoded_once_in_compiled_code(spark):
+    """Generators are interpreted row by row, so none of them decodes."""
+    hits = table(spark, "pixel_hits", [hit(click_url(payload()))])
+    lines = C.pixel_decode(C.pixel_dedup(C.pixel_filter(hits)))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    decoding = [line for line in lines if "unbase64" in line]
+    assert len(decoding) == 1 and "Generate" not in decoding[0]
+
+
+def test_braces_inside_a_payload_do_not_end_it(spark):
+    texts = ['{"uuid":"a}b"}', '{"uuid":"c"} ', '{"uuid":"d"},"more":{}', '{"uuid":"e","user_id":{"x":1}}', '{"uuid":"f"}}', '{"uuid":"g}']
+    rows = C.session_clicks(spark.createDataFrame([(t, "ip", "2024-02-01") for t in texts], "payload string, ip_address string, date_key string"))
+    assert [r.session_id for r in rows.collect()] == ["a}b", "c", None, "e", None, None]
