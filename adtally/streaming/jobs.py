@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import clicks as C
-from ..session import ensure_checkpoint_dir, work_dir
+from ..session import work_dir
 from ..sources.sinks import overwrite_days, read_batches, read_days, store_batch, stored_days
 from ..sources.tables import SCHEMAS, Tables
 
@@ -91,9 +91,10 @@ def revenue_stream_daily(spark: SparkSession, tables_dir: str, out_dir: str | No
     served, zones = t.served_flights, t.ad_zones
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        ensure_checkpoint_dir(spark)
-        batch = batch.checkpoint(eager=True)
-        hit_days = add_hits(spark, batch.where(F.col("kind") == "hit"), hit_store, batch_id)
+        # Hits are stored as they come, without the address that no revenue depends on:
+        # retries collapse when their day is derived.
+        store_batch(batch.where(F.col("kind") == "hit").select("hit_time", "url", "date_key"), hit_store, batch_id)
+        hit_days = stored_days(spark, hit_store, DEDUP_SCHEMA, batch_id)
         store_batch(batch.where(F.col("kind") == "impression").select(*imp_schema.fieldNames()), imp_store, batch_id)
         days = sorted(set(hit_days) | set(stored_days(spark, imp_store, imp_schema, batch_id)))
         if not days:

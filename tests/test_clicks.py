@@ -159,6 +159,24 @@ def test_daily_revenue_parses_the_log_once(spark, scratch):
     assert len(found) > 1 and len(set(found)) == 1
 
 
+def test_daily_revenue_shuffles_clicks_once_to_find_their_bursts(spark, scratch):
+    """Filters of the joins with flights and zones differ by branch and must not split the shuffle that both branches read."""
+    def shuffles(node):
+        below = [s for i in range(node.children().size()) for s in shuffles(node.children().apply(i))]
+        first = node.toString().splitlines()[0]
+        return below + ([node.semanticHash()] if node.nodeName() == "Exchange" and "coalesce(session_id" in first else [])
+
+    for name in ("pixel_hits", "ad_impressions", "served_flights", "ad_zones"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        found = shuffles(revenue_daily(spark, scratch)._jdf.queryExecution().executedPlan().initialPlan())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(found) > 1 and len(set(found)) == 1
+
+
 def test_only_clicks_beside_a_burst_are_ordered(spark):
     """The window for the first clicks of a burst comes after the join that drops sessions without one."""
     def windows(node):
