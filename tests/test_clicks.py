@@ -199,3 +199,10 @@ def test_braces_inside_a_payload_do_not_end_it(spark):
     texts = ['{"uuid":"a}b"}', '{"uuid":"c"} ', '{"uuid":"d"},"more":{}', '{"uuid":"e","user_id":{"x":1}}', '{"uuid":"f"}}', '{"uuid":"g}']
     rows = C.session_clicks(spark.createDataFrame([(t, "ip", "2024-02-01") for t in texts], "payload string, ip_address string, date_key string"))
     assert [r.session_id for r in rows.collect()] == ["a}b", "c", None, "e", None, None]
+
+
+def test_payloads_are_parsed_in_compiled_code(spark):
+    """A lambda is interpreted row by row and keeps its whole step out of compiled code, so none of them parses."""
+    decoded = spark.createDataFrame([], "payload string, ip_address string, date_key string")
+    parsing = [line for line in C.session_clicks(decoded)._jdf.queryExecution().optimizedPlan().toString().splitlines() if "from_json" in line]
+    assert len(parsing) == 1 and "lambda" not in parsing[0]
